@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import cleaning, coded, stated
+from podium.plans import athletes, cleaning, coded, medals, stated
 from podium.sources.tables import read_athlete_entries, read_noc_lookup
 
 
@@ -185,3 +185,69 @@ def no_gold_any_medal(spark: SparkSession, folder: str) -> DataFrame:
 
 def noc_best_sport(spark: SparkSession, folder: str) -> DataFrame:
     return stated.noc_best_sport(_entries(spark, folder), "IND")
+
+
+# Medal tables and rankings
+
+
+def medal_table_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.medal_table_rollup(_entries(spark, folder))
+
+
+def noc_rank_per_games(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.noc_rank_per_games(_entries(spark, folder))
+
+
+def cumulative_medals_by_noc(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.cumulative_medals_by_noc(_entries(spark, folder))
+
+
+def noc_medal_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.noc_medal_trend(_entries(spark, folder))
+
+
+def medal_table_by_sport(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.medal_table_by_sport(_entries(spark, folder))
+
+
+def noc_sport_specialisation(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.noc_sport_specialisation(_entries(spark, folder))
+
+
+def event_medal_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.event_medal_counts(_entries(spark, folder))
+
+
+def medal_rate_by_noc(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.medal_rate_by_noc(_entries(spark, folder))
+
+
+def first_medal_per_noc(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.first_medal_per_noc(_entries(spark, folder))
+
+
+def region_medal_table(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.region_medal_table(_entries(spark, folder), read_noc_lookup(spark, folder))
+
+
+# Athletes
+
+
+def athlete_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return athletes.career_summary(_entries(spark, folder))
+
+
+def multi_sport_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    return athletes.multi_sport_athletes(_entries(spark, folder))
+
+
+def longest_careers(spark: SparkSession, folder: str) -> DataFrame:
+    return athletes.longest_careers(_entries(spark, folder), 10)
+
+
+def athlete_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return athletes.identity_conflicts(_entries(spark, folder))
+
+
+def youngest_medalists(spark: SparkSession, folder: str) -> DataFrame:
+    return athletes.youngest_medalists(_entries(spark, folder))
