@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import athletes, cleaning, coded, medals, stated
+from podium.plans import approximate, athletes, cleaning, coded, medals, profiles, quality, stated
 from podium.sources.tables import read_athlete_entries, read_noc_lookup
 
 
@@ -251,3 +251,76 @@ def athlete_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def youngest_medalists(spark: SparkSession, folder: str) -> DataFrame:
     return athletes.youngest_medalists(_entries(spark, folder))
+
+
+# Profiles
+
+
+def age_stats_by_sport(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.age_stats_by_sport(_entries(spark, folder))
+
+
+def bmi_by_sport(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.bmi_by_sport(_entries(spark, folder))
+
+
+def team_size_per_event(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.team_size_per_event(_entries(spark, folder))
+
+
+def female_share_by_games(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.female_share_by_games(_entries(spark, folder))
+
+
+def host_city_per_games(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.host_city_per_games(_entries(spark, folder))
+
+
+def sport_first_last_games(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.sport_first_last_games(_entries(spark, folder))
+
+
+# Data quality
+
+
+def dedupe_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_entries(_entries(spark, folder))
+
+
+def enrich_entries_region(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.enrich_region(_entries(spark, folder), read_noc_lookup(spark, folder))
+
+
+def load_noc_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_lookup(read_noc_lookup(spark, folder))
+
+
+def unmapped_noc_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmapped_codes(_entries(spark, folder), read_noc_lookup(spark, folder))
+
+
+def edition_label_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.edition_label_check(_entries(spark, folder))
+
+
+def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_entries(_entries(spark, folder), read_noc_lookup(spark, folder))
+
+
+# Estimates and samples
+
+
+def approx_distinct_athletes_per_games(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_athletes_per_games(_entries(spark, folder))
+
+
+def approx_age_quantiles_by_sport(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_age_quantiles_by_sport(_entries(spark, folder))
+
+
+def approx_top_entry_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.top_entry_athletes(_entries(spark, folder), 100)
+
+
+def sampled_entries_by_noc(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.sample_entries(_entries(spark, folder), 0.01, 42)

@@ -135,7 +135,8 @@ _EDITION_MEDALS_SQL = f"""
 MEDAL_TABLE_ROLLUP_SQL = f"""
 SELECT CASE grouping(season, noc) WHEN 0 THEN 'noc' WHEN 1 THEN 'season' ELSE 'all' END AS level,
   season, noc, {_COUNTS_SQL}
-FROM (SELECT *, split_part(games, ' ', 2) AS season FROM athlete_entries WHERE {_EDITION_MEDALS_SQL})
+FROM (SELECT * EXCLUDE (season), split_part(games, ' ', 2) AS season
+      FROM athlete_entries WHERE {_EDITION_MEDALS_SQL})
 GROUP BY ROLLUP (season, noc)
 """
 
