@@ -9,9 +9,12 @@ what they read back). Parameters keep their documented defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from podium.plans import approximate, athletes, cleaning, coded, medals, profiles, quality, stated
-from podium.sources.tables import read_athlete_entries, read_noc_lookup
+from podium.plans import approximate, landing, athletes, cleaning, coded, medals, profiles, quality, stated
+from podium.session import new_job_dir
+from podium.sources import delivery
+from podium.sources.tables import read_athlete_entries, read_entry_lines, read_noc_lookup
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,3 +327,55 @@ def approx_top_entry_athletes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_entries_by_noc(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.sample_entries(_entries(spark, folder), 0.01, 42)
+
+
+# Landing: deliveries, merges, partitioned tables and saved answers
+
+
+def _classified(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    path = f"{job}/classified"
+    delivery.write_classified(read_entry_lines(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def ingest_entry_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every delivered line once; return the typed good lines (rejects are kept beside them)."""
+    return delivery.typed_entries(_classified(spark, folder, new_job_dir(spark, "ingest")))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every delivered line once; return the quarantined lines with their reasons."""
+    return delivery.rejected_lines(_classified(spark, folder, new_job_dir(spark, "quarantine")))
+
+
+def upsert_entry_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the latest entry per key as a partitioned table, then merge the deliveries into it."""
+    job = new_job_dir(spark, "upsert")
+    base = (landing.latest_base_rows(landing.typed_landed_entries(_entries(spark, folder)))
+            .withColumn("origin", F.lit("base")))
+    landing.write_entries_table(base, f"{job}/entries")
+    parsed = delivery.typed_entries(_classified(spark, folder, job))
+    landing.merge_into_table(spark, f"{job}/entries", parsed, f"{job}/staging")
+    return landing.read_entries_table(spark, f"{job}/entries")
+
+
+def write_entries_by_games(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "entries-by-games")
+    return landing.write_by_games(spark, _entries(spark, folder), f"{job}/entries")
+
+
+def save_answer_json(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_job_dir(spark, "answers")
+    answer = coded.medal_table(_entries(spark, folder))
+    return landing.save_json(spark, answer, landing.question_folder(root, 14))
+
+
+def question_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_job_dir(spark, "answers")
+    return landing.reachable_question_report(spark, _entries(spark, folder), root)
+
+
+def full_question_report(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_job_dir(spark, "answers")
+    return landing.full_question_report(spark, _entries(spark, folder),
+                                        read_noc_lookup(spark, folder), root)
