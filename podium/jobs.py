@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans import approximate, landing, athletes, cleaning, coded, medals, profiles, quality, stated
+from podium.plans import approximate, graphs, landing, athletes, cleaning, coded, medals, profiles, quality, stated
 from podium.session import new_job_dir
 from podium.sources import delivery
 from podium.sources.tables import read_athlete_entries, read_entry_lines, read_noc_lookup
@@ -379,3 +379,18 @@ def full_question_report(spark: SparkSession, folder: str) -> DataFrame:
     root = new_job_dir(spark, "answers")
     return landing.full_question_report(spark, _entries(spark, folder),
                                         read_noc_lookup(spark, folder), root)
+
+
+# Graphs
+
+
+def co_medalist_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.co_medalist_components(_entries(spark, folder))
+
+
+def athlete_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.athlete_identity_resolution(_entries(spark, folder))
+
+
+def noc_rivalry_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.rivalry_rank(_entries(spark, folder))
