@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans import approximate, graphs, landing, athletes, cleaning, coded, medals, profiles, quality, stated
+from podium.plans import approximate, graphs, landing, models, athletes, cleaning, coded, medals, profiles, quality, stated
 from podium.session import new_job_dir
 from podium.sources import delivery
 from podium.sources.tables import read_athlete_entries, read_entry_lines, read_noc_lookup
@@ -394,3 +394,18 @@ def athlete_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def noc_rivalry_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.rivalry_rank(_entries(spark, folder))
+
+
+# Learned answers
+
+
+def athlete_body_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.athlete_body_clusters(_entries(spark, folder), 4)
+
+
+def medal_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.medal_probability(_entries(spark, folder))
+
+
+def body_measure_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return models.impute_body_measures(_entries(spark, folder))
