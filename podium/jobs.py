@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from podium.plans import approximate, graphs, landing, models, athletes, cleaning, coded, medals, profiles, quality, stated
 from podium.session import new_job_dir
 from podium.sources import delivery
-from podium.sources.tables import read_athlete_entries, read_entry_lines, read_noc_lookup
+from podium.sources.tables import (ATHLETE_ENTRIES_SCHEMA, read_athlete_entries, read_entry_lines,
+                                   read_noc_lookup, table_files)
+from podium.streaming import streams
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,3 +411,56 @@ def medal_probability_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def body_measure_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return models.impute_body_measures(_entries(spark, folder))
+
+
+# Streams, drained over the tables as they stand
+
+
+def streaming_entry_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "stream-ingest")
+    lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
+    streams.run_until_caught_up(streams.start_entry_ingest(
+        lines, f"{job}/entries", f"{job}/quarantine", f"{job}/checkpoint"))
+    return streams.read_batch_table(spark, f"{job}/entries", streams.typed_entry_schema(spark))
+
+
+def streaming_medal_table(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "stream-medals")
+    entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))
+    streams.run_until_caught_up(streams.start_medal_table(entries, f"{job}/table",
+                                                          f"{job}/checkpoint"))
+    return spark.read.parquet(f"{job}/table")
+
+
+def streaming_dedupe_entries(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "stream-dedupe")
+    entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))
+    streams.run_until_caught_up(streams.start_dedupe(entries, f"{job}/clean", f"{job}/checkpoint"))
+    return streams.read_batch_table(spark, f"{job}/clean", ATHLETE_ENTRIES_SCHEMA)
+
+
+def streaming_delivery_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "stream-file-stats")
+    lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
+    streams.run_until_caught_up(streams.start_file_stats(lines, f"{job}/stats",
+                                                         f"{job}/checkpoint"))
+    return spark.read.parquet(f"{job}/stats")
+
+
+def streaming_upsert_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "stream-upsert")
+    base = (landing.latest_base_rows(landing.typed_landed_entries(_entries(spark, folder)))
+            .withColumn("origin", F.lit("base")))
+    landing.write_entries_table(base, f"{job}/entries")
+    lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
+    streams.run_until_caught_up(streams.start_upsert(
+        lines, f"{job}/entries", f"{job}/quarantine", f"{job}/staging", f"{job}/checkpoint"))
+    return landing.read_entries_table(spark, f"{job}/entries")
+
+
+def streaming_late_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    job = new_job_dir(spark, "stream-late-loads")
+    entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))
+    streams.run_until_caught_up(streams.start_late_load_counts(entries, f"{job}/counts",
+                                                               f"{job}/checkpoint"))
+    return spark.read.parquet(f"{job}/counts")

@@ -67,3 +67,8 @@ def read_noc_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_entry_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "entry_lines")
+
+
+def table_files(folder: str, name: str) -> str:
+    """A glob naming a table's own file or folder, for file stream sources (which need a pattern)."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"
