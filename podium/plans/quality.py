@@ -8,7 +8,7 @@ facts are reduced to distinct codes where the question allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import (MEDAL_COLOURS, MISSING_TEXT, SMALL_COUNT_PATTERN,
@@ -23,12 +23,13 @@ def dedupe_entries(entries: DataFrame) -> DataFrame:
     """One row per distinct entry (athlete_id and every result column, null equal to null).
 
     The kept row is the first load: earliest loaded_at, then smallest
-    source_file. Grouping on the result columns is a partial aggregate, so a
-    group repeated many times is combined map-side before the shuffle.
+    source_file. A row_number window with a limit of one is cut to one row
+    per group in every task before the shuffle, so a row copied many times
+    moves once per task.
     """
-    first = F.min(F.struct("loaded_at", "source_file")).alias("_first")
-    return (entries.groupBy(*ENTRY_RESULT_COLUMNS).agg(first)
-            .select(*ENTRY_RESULT_COLUMNS, "_first.source_file", "_first.loaded_at"))
+    first = Window.partitionBy(*ENTRY_RESULT_COLUMNS).orderBy("loaded_at", "source_file")
+    return (entries.withColumn("_rank", F.row_number().over(first))
+            .where(F.col("_rank") == 1).select(*ENTRY_COLUMNS))
 
 
 def enrich_region(entries: DataFrame, lookup: DataFrame) -> DataFrame:
