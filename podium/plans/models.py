@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import (decimal_value, edition_year, is_edition, is_medal,
@@ -62,11 +62,9 @@ def medal_features(entries: DataFrame) -> DataFrame:
                     F.when(is_medal(), 1.0).otherwise(0.0).alias("won")))
 
 
-def held_out(rows: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Split by a hash of athlete_id, so no athlete is in both parts and the split repeats."""
-    bucket = F.pmod(F.xxhash64("athlete_id"), F.lit(1000))
-    test = bucket < int(test_share * 1000)
-    return rows.where(~test), rows.where(test)
+def held_out_flag() -> Column:
+    """True for a repeatable fifth of athletes (by a hash of athlete_id), kept out of training."""
+    return F.pmod(F.xxhash64("athlete_id"), F.lit(1000)) < 200
 
 
 def medal_model_pipeline() -> Pipeline:
@@ -85,25 +83,28 @@ def medal_model_pipeline() -> Pipeline:
 
 
 def fit_medal_model(entries: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training athletes; return the model and the held-out rows."""
-    train, test = held_out(medal_features(entries))
-    return medal_model_pipeline().fit(train), test
+    """Fit on the training athletes; return the model and every entry's features with `held_out`."""
+    rows = medal_features(entries).withColumn("held_out", held_out_flag())
+    return medal_model_pipeline().fit(rows.where(~F.col("held_out"))), rows
 
 
 def medal_probability(entries: DataFrame) -> DataFrame:
-    """Held-out entries with the learned chance of a medal and whether one was won."""
-    model, test = fit_medal_model(entries)
-    scored = model.transform(test)
-    return scored.select("athlete_id", "games", "event", "sport", "noc",
-                         vector_to_array("probability").getItem(1).alias("medal_probability"),
-                         F.col("won").cast("int").alias("won"))
+    """Every entry with the learned chance of a medal, whether one was won, and `held_out`.
+
+    The model never saw the held-out athletes, so their rows measure it fairly.
+    """
+    model, rows = fit_medal_model(entries)
+    return model.transform(rows).select(
+        "athlete_id", "games", "event", "sport", "noc",
+        vector_to_array("probability").getItem(1).alias("medal_probability"),
+        F.col("won").cast("int").alias("won"), "held_out")
 
 
 def held_out_auc(entries: DataFrame) -> float:
     """Area under the ROC curve of the model on the held-out athletes."""
-    model, test = fit_medal_model(entries)
+    model, rows = fit_medal_model(entries)
     evaluator = BinaryClassificationEvaluator(labelCol="won", rawPredictionCol="rawPrediction")
-    return evaluator.evaluate(model.transform(test))
+    return evaluator.evaluate(model.transform(rows.where(F.col("held_out"))))
 
 
 def _era(games: str = "games"):

@@ -39,8 +39,10 @@ def test_medal_model_beats_chance_on_held_out_athletes(spark, sf001):
     assert auc > 0.52
     scored = jobs.medal_probability_model(spark, sf001)
     stats = scored.agg(F.min("medal_probability"), F.max("medal_probability"),
-                       F.count("*")).first()
-    assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] > 0
+                       F.count("*"), F.count_if("held_out")).first()
+    assert 0.0 <= stats[0] <= stats[1] <= 1.0
+    assert stats[2] == models.medal_features(read_athlete_entries(spark, sf001)).count()
+    assert 0 < stats[3] < stats[2]
 
 
 def test_imputation_beats_the_overall_mean_on_held_out_values(spark, sf001):
