@@ -231,6 +231,10 @@ def first_medal_per_noc(spark: SparkSession, folder: str) -> DataFrame:
     return medals.first_medal_per_noc(_entries(spark, folder))
 
 
+def medal_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.medal_streaks(_entries(spark, folder))
+
+
 def region_medal_table(spark: SparkSession, folder: str) -> DataFrame:
     return medals.region_medal_table(_entries(spark, folder), read_noc_lookup(spark, folder))
 

@@ -122,6 +122,32 @@ def region_medal_table(entries: DataFrame, lookup: DataFrame) -> DataFrame:
             .withColumn("total_count", total_medals()))
 
 
+def medal_streaks(entries: DataFrame) -> DataFrame:
+    """Per code and season, the longest run of consecutive editions with at least one medal.
+
+    Editions of a season are numbered in time order (a window over the few
+    distinct editions); a code's medal editions minus their own running
+    number give one value per unbroken run, which a grouping then measures.
+    Ties between runs of equal length go to the earliest. Every window here
+    runs on distinct editions or on one code's editions, never on raw rows.
+    """
+    held = (entries.where(is_edition()).select("games").distinct()
+            .withColumn("season", edition_season()))
+    numbered = held.withColumn(
+        "_edition_no", F.row_number().over(Window.partitionBy("season").orderBy("games")))
+    won = (_edition_medals(entries).select("noc", "games").distinct()
+           .join(numbered, "games"))
+    by_code = Window.partitionBy("noc", "season").orderBy("_edition_no")
+    runs = (won.withColumn("_run", F.col("_edition_no") - F.row_number().over(by_code))
+            .groupBy("noc", "season", "_run")
+            .agg(F.count("*").alias("streak_editions"),
+                 F.min("games").alias("first_games"), F.max("games").alias("last_games")))
+    best = Window.partitionBy("noc", "season").orderBy(F.desc("streak_editions"),
+                                                      F.asc("first_games"))
+    return (runs.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
+            .select("noc", "season", "streak_editions", "first_games", "last_games"))
+
+
 VALID_GAMES_SQL = "regexp_full_match(games, '[0-9]{4} (Summer|Winter)')"
 
 _COUNTS_SQL = """
@@ -203,3 +229,23 @@ WITH t AS (
   WHERE {VALID_GAMES_SQL} AND e.medal IN ('Gold', 'Silver', 'Bronze') AND e.noc IS NOT NULL)
 SELECT region, {_COUNTS_SQL}, count(*) AS total_count FROM t GROUP BY region
 """
+
+MEDAL_STREAKS_SQL = f"""
+WITH held AS (
+  SELECT games, split_part(games, ' ', 2) AS season,
+         row_number() OVER (PARTITION BY split_part(games, ' ', 2) ORDER BY games) AS n
+  FROM (SELECT DISTINCT games FROM athlete_entries WHERE {VALID_GAMES_SQL})),
+won AS (
+  SELECT DISTINCT e.noc, e.games, h.season, h.n FROM athlete_entries e JOIN held h USING (games)
+  WHERE {_EDITION_MEDALS_SQL}),
+runs AS (
+  SELECT noc, season, n - row_number() OVER (PARTITION BY noc, season ORDER BY n) AS run,
+         games FROM won),
+lengths AS (
+  SELECT noc, season, count(*) AS streak_editions, min(games) AS first_games,
+         max(games) AS last_games FROM runs GROUP BY noc, season, run)
+SELECT noc, season, streak_editions, first_games, last_games FROM (
+  SELECT *, row_number() OVER (PARTITION BY noc, season
+                               ORDER BY streak_editions DESC, first_games) AS r FROM lengths)
+WHERE r = 1
+"""

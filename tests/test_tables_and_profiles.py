@@ -20,6 +20,7 @@ CASES = [
     (jobs.medal_rate_by_noc, medals.MEDAL_RATE_BY_NOC_SQL),
     (jobs.first_medal_per_noc, medals.FIRST_MEDAL_PER_NOC_SQL),
     (jobs.region_medal_table, medals.REGION_MEDAL_TABLE_SQL),
+    (jobs.medal_streaks, medals.MEDAL_STREAKS_SQL),
     (jobs.athlete_career_summary, athletes.CAREER_SUMMARY_SQL),
     (jobs.multi_sport_athletes, athletes.MULTI_SPORT_ATHLETES_SQL),
     (jobs.longest_careers, athletes.LONGEST_CAREERS_SQL),
@@ -60,3 +61,23 @@ def test_rollup_levels_sum(spark, sf001):
 def test_validation_has_every_rule(spark, odd):
     rules = [r.rule for r in jobs.validate_entries(spark, odd).collect()]
     assert sorted(rules) == sorted(quality.VALIDATION_RULES)
+
+
+def test_medal_streaks_on_built_rows(spark):
+    import datetime as dt
+    from podium.plans import medals as medal_plans
+    from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA
+
+    def row(noc, games, medal):
+        # Invented entry rows: only code, edition and medal matter here.
+        return (1, "A", "F", "20", "NA", "NA", "T", noc, games, games[:4], games[5:], "C", "S",
+                "E", medal, "made-up.csv", dt.datetime(2018, 1, 1))
+
+    rows = [row("AAA", "2000 Summer", "Gold"), row("AAA", "2004 Summer", "Bronze"),
+            row("AAA", "2008 Summer", "NA"), row("AAA", "2012 Summer", "Silver"),
+            row("BBB", "2008 Summer", "Gold"), row("BBB", "2002 Winter", "Gold")]
+    got = {tuple(r) for r in medal_plans.medal_streaks(
+        spark.createDataFrame(rows, ATHLETE_ENTRIES_SCHEMA)).collect()}
+    assert got == {("AAA", "Summer", 2, "2000 Summer", "2004 Summer"),
+                   ("BBB", "Summer", 1, "2008 Summer", "2008 Summer"),
+                   ("BBB", "Winter", 1, "2002 Winter", "2002 Winter")}
