@@ -76,7 +76,8 @@ def athlete_identity_resolution(entries: DataFrame) -> DataFrame:
 
 
 def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
-                 max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+                 max_rounds: int = 500, check_every: int = 6,
+                 rounds_per_job: int = 2) -> DataFrame:
     """Link-analysis score of each code over who finished ahead of whom in shared medal events.
 
     In every (edition, event) each code has its best medal. A code passes its
@@ -85,7 +86,8 @@ def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float
     code receives (1 - damping)/N. The fixed point is reached by power
     iteration until the scores move less than `tolerance` in total over one
     round (checked every `check_every` rounds); the remaining error is then at
-    most tolerance * damping / (1 - damping).
+    most tolerance * damping / (1 - damping). Each job runs `rounds_per_job`
+    rounds before its result is checkpointed, which keeps the plan short.
 
     Per round, a code's share is summed per (event, level) slot and each code
     collects the slots below its own level in its events: two aggregations
@@ -129,6 +131,9 @@ def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float
                    .select("noc", (F.lit((1 - damping) / n)
                                    + damping * (F.coalesce("_in", F.lit(0.0)) + idle / n))
                            .alias("score")))
+        if round_no % rounds_per_job:
+            scores = updated
+            continue
         updated = updated.checkpoint()
         if round_no % check_every == 0:
             moved = (updated.join(scores.withColumnRenamed("score", "_old"), "noc")
