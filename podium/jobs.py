@@ -235,6 +235,10 @@ def medal_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return medals.medal_streaks(_entries(spark, folder))
 
 
+def medal_share_by_games(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.medal_share_by_games(_entries(spark, folder))
+
+
 def region_medal_table(spark: SparkSession, folder: str) -> DataFrame:
     return medals.region_medal_table(_entries(spark, folder), read_noc_lookup(spark, folder))
 
@@ -258,6 +262,10 @@ def athlete_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return athletes.identity_conflicts(_entries(spark, folder))
 
 
+def age_at_first_medal(spark: SparkSession, folder: str) -> DataFrame:
+    return athletes.age_at_first_medal(_entries(spark, folder))
+
+
 def youngest_medalists(spark: SparkSession, folder: str) -> DataFrame:
     return athletes.youngest_medalists(_entries(spark, folder))
 

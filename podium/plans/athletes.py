@@ -72,6 +72,20 @@ def youngest_medalists(entries: DataFrame) -> DataFrame:
             .distinct())
 
 
+def age_at_first_medal(entries: DataFrame) -> DataFrame:
+    """Each medallist's first medal edition (by year, Summer before Winter) and age there.
+
+    `age` is the youngest known age among the athlete's medal rows at that
+    edition, null when none is known.
+    """
+    medals = (entries.where(is_edition() & is_medal())
+              .select("athlete_id", "games", small_int("age").alias("age")))
+    per_games = medals.groupBy("athlete_id", "games").agg(F.min("age").alias("age"))
+    return (per_games.groupBy("athlete_id")
+            .agg(F.min("games").alias("first_medal_games"),
+                 F.min_by("age", "games").alias("age")))
+
+
 VALID_GAMES_SQL = "regexp_full_match(games, '[0-9]{4} (Summer|Winter)')"
 
 CAREER_SUMMARY_SQL = f"""
@@ -119,3 +133,15 @@ WITH m AS (
 SELECT DISTINCT m.* FROM m JOIN (SELECT sport, min(age) AS age FROM m GROUP BY sport) y
   ON m.sport = y.sport AND m.age = y.age
 """
+
+AGE_AT_FIRST_MEDAL_SQL = f"""
+WITH m AS (
+  SELECT athlete_id, games,
+         min(CASE WHEN regexp_full_match(age, '[0-9]{{1,3}}') THEN CAST(age AS INTEGER) END) AS age
+  FROM athlete_entries
+  WHERE {VALID_GAMES_SQL} AND medal IN ('Gold', 'Silver', 'Bronze')
+  GROUP BY athlete_id, games)
+SELECT m.athlete_id, m.games AS first_medal_games, m.age
+FROM m JOIN (SELECT athlete_id, min(games) AS games FROM m GROUP BY athlete_id) f
+  ON m.athlete_id = f.athlete_id AND m.games = f.games
+"""

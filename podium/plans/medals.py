@@ -148,6 +148,18 @@ def medal_streaks(entries: DataFrame) -> DataFrame:
             .select("noc", "season", "streak_editions", "first_games", "last_games"))
 
 
+def medal_share_by_games(entries: DataFrame) -> DataFrame:
+    """Each code's medals at an edition and its share of all medals awarded there.
+
+    The edition total is a window over the edition's tallied codes, so it
+    runs on one row per code, never on raw entry rows.
+    """
+    totals = (medal_table_by_games(entries).where(F.col("noc").isNotNull())
+              .select("games", "noc", total_medals().alias("medal_count")))
+    edition_total = F.sum("medal_count").over(Window.partitionBy("games"))
+    return totals.withColumn("medal_share", F.col("medal_count") / edition_total)
+
+
 VALID_GAMES_SQL = "regexp_full_match(games, '[0-9]{4} (Summer|Winter)')"
 
 _COUNTS_SQL = """
@@ -249,3 +261,9 @@ SELECT noc, season, streak_editions, first_games, last_games FROM (
                                ORDER BY streak_editions DESC, first_games) AS r FROM lengths)
 WHERE r = 1
 """
+
+MEDAL_SHARE_BY_GAMES_SQL = f"""
+WITH t AS (SELECT games, noc, count(*) AS medal_count FROM athlete_entries
+           WHERE {_EDITION_MEDALS_SQL} GROUP BY games, noc)
+SELECT *, medal_count / sum(medal_count) OVER (PARTITION BY games) AS medal_share FROM t
+"""

@@ -21,6 +21,8 @@ CASES = [
     (jobs.first_medal_per_noc, medals.FIRST_MEDAL_PER_NOC_SQL),
     (jobs.region_medal_table, medals.REGION_MEDAL_TABLE_SQL),
     (jobs.medal_streaks, medals.MEDAL_STREAKS_SQL),
+    (jobs.medal_share_by_games, medals.MEDAL_SHARE_BY_GAMES_SQL),
+    (jobs.age_at_first_medal, athletes.AGE_AT_FIRST_MEDAL_SQL),
     (jobs.athlete_career_summary, athletes.CAREER_SUMMARY_SQL),
     (jobs.multi_sport_athletes, athletes.MULTI_SPORT_ATHLETES_SQL),
     (jobs.longest_careers, athletes.LONGEST_CAREERS_SQL),
