@@ -1,4 +1,4 @@
-"""The twenty competition questions, answered the way the original batch job computes them.
+"""The twenty competition questions in their established ("as coded") computations.
 
 Several of these differ from the question they are labelled with (for example
 the year extremes count entry rows, not countries); the as-worded answers live
