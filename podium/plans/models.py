@@ -7,6 +7,7 @@ feature transformers, and every step keeps all rows (no sampling or caps).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -83,9 +84,19 @@ def medal_model_pipeline() -> Pipeline:
 
 
 def fit_medal_model(entries: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training athletes; return the model and every entry's features with `held_out`."""
+    """Fit on the training athletes; return the model and every entry's features with `held_out`.
+
+    The imputer, the indexers and the regression each pass over the training
+    rows, so they are parsed once and kept (memory, then disk) while fitting
+    only; a lost executor recomputes its share from the scan.
+    """
     rows = medal_features(entries).withColumn("held_out", held_out_flag())
-    return medal_model_pipeline().fit(rows.where(~F.col("held_out"))), rows
+    training = rows.where(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = medal_model_pipeline().fit(training)
+    finally:
+        training.unpersist()
+    return model, rows
 
 
 def medal_probability(entries: DataFrame) -> DataFrame:
