@@ -22,6 +22,30 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task: big enough to keep the task count manageable on very
+# large inputs, small enough that a task's rows fit in one executor core's memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for an input of `input_bytes` (compressed, as stored).
+
+    Scans split files into `partition_bytes` pieces. Shuffles start with one
+    partition per `partition_bytes` of input, enough for the jobs that move
+    whole rows (dedupe, merges, the latest row per key); adaptive execution
+    coalesces the much smaller shuffles after partial aggregation and splits
+    skewed ones.
+    """
+    partitions = str(max(200, -(-input_bytes // partition_bytes)))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "podium",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's recommended settings.

@@ -17,3 +17,12 @@ def test_main_writes_the_answer(spark, sf001, tmp_path):
     assert main(["medal_table", sf001, out]) == 0
     expected = coded.medal_table(read_athlete_entries(spark, sf001))
     assert rows_of(spark.read.parquet(out)) == rows_of(expected)
+
+
+def test_sizing_scales_shuffle_partitions_with_input():
+    from podium.session import PARTITION_BYTES, sizing_conf
+    small = sizing_conf(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = sizing_conf(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
+    assert big["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
