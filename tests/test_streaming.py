@@ -32,7 +32,7 @@ def stage(df, order_col, pieces, tmp_path):
     """Split into pieces in a staging folder; land() moves a piece into the landing folder."""
     staged = land_in_order(df, order_col, pieces, str(tmp_path / "staged"))
     landing_dir = tmp_path / "landing"
-    landing_dir.mkdir()
+    landing_dir.mkdir(parents=True)
 
     def land(paths):
         spark = df.sparkSession
@@ -154,3 +154,44 @@ def test_registered_streams_match_batch_answers(spark, sf001):
         quality.dedupe_entries(entries))
     assert rows_of(jobs.streaming_entry_ingest(spark, sf001)) == rows_of(
         jobs.ingest_entry_files(spark, sf001))
+
+
+def _forget_last_commit(checkpoint):
+    """Make the last batch look unfinished, as if the job died before committing it."""
+    import os
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+def test_replayed_batches_write_each_row_once(spark, sf001, tmp_path):
+    lines = read_entry_lines(spark, sf001)
+    entries = read_athlete_entries(spark, sf001)
+    staged_lines, land_lines, line_source = stage(lines, ["line_id"], 3, tmp_path / "lines")
+    staged_rows, land_rows, row_source = stage(entries, ["loaded_at", "source_file"], 3,
+                                               tmp_path / "rows")
+    land_lines(staged_lines)
+    land_rows(staged_rows)
+    out = str(tmp_path / "out")
+
+    def run_ingest():
+        streams.run_until_caught_up(streams.start_entry_ingest(
+            streams.line_stream(spark, line_source, 1), f"{out}/entries", f"{out}/quarantine",
+            f"{out}/ingest-checkpoint"))
+
+    def run_dedupe():
+        streams.run_until_caught_up(streams.start_dedupe(
+            streams.entry_stream(spark, row_source, 1), f"{out}/clean", f"{out}/dedupe-checkpoint"))
+
+    for run, checkpoint in ((run_ingest, f"{out}/ingest-checkpoint"),
+                            (run_dedupe, f"{out}/dedupe-checkpoint")):
+        run()
+        assert _forget_last_commit(checkpoint) == 2
+        run()
+    got = streams.read_batch_table(spark, f"{out}/entries", streams.typed_entry_schema(spark))
+    assert rows_of(got) == rows_of(delivery.typed_entries(delivery.classify_lines(lines)))
+    clean = streams.read_batch_table(spark, f"{out}/clean", ATHLETE_ENTRIES_SCHEMA)
+    assert rows_of(clean) == rows_of(quality.dedupe_entries(entries))
