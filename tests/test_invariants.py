@@ -66,3 +66,12 @@ def test_plans_run_without_python_evaluation(spark, sf001, job):
 def test_top_ranks_sort_only_the_top_values(spark, sf001):
     plan = jobs.top_medal_nocs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_latest_row_and_dedupe_are_limited_before_the_shuffle(spark, sf001):
+    from podium.plans import landing, quality
+    entries = read_athlete_entries(spark, sf001)
+    for df in (quality.dedupe_entries(entries),
+               landing.latest_base_rows(landing.typed_landed_entries(entries))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan

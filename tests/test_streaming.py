@@ -195,3 +195,27 @@ def test_replayed_batches_write_each_row_once(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(delivery.typed_entries(delivery.classify_lines(lines)))
     clean = streams.read_batch_table(spark, f"{out}/clean", ATHLETE_ENTRIES_SCHEMA)
     assert rows_of(clean) == rows_of(quality.dedupe_entries(entries))
+
+
+def test_replayed_merge_batch_leaves_the_table_as_merged(spark, sf001, tmp_path):
+    entries = read_athlete_entries(spark, sf001)
+    lines = read_entry_lines(spark, sf001)
+    table = str(tmp_path / "entries")
+    base = (landing.latest_base_rows(landing.typed_landed_entries(entries))
+            .withColumn("origin", F.lit("base")))
+    landing.write_entries_table(base, table)
+    staged, land, source = stage(lines, ["line_id"], 2, tmp_path)
+    land(staged)
+    out = str(tmp_path / "out")
+
+    def run():
+        streams.run_until_caught_up(streams.start_upsert(
+            streams.line_stream(spark, source, 1), table, f"{out}/quarantine", f"{out}/staging",
+            f"{out}/checkpoint"))
+
+    run()
+    assert _forget_last_commit(f"{out}/checkpoint") == 1
+    run()
+    parsed = delivery.typed_entries(delivery.classify_lines(lines))
+    expected = landing.upsert_entries(entries, parsed)
+    assert rows_of(landing.read_entries_table(spark, table)) == rows_of(expected)
