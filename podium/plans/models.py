@@ -30,6 +30,11 @@ def athlete_body_means(entries: DataFrame) -> DataFrame:
             .agg(F.avg("_h").alias("height"), F.avg("_w").alias("weight")))
 
 
+# Columns of the body-type clusters answer.
+CLUSTER_SCHEMA = ("athlete_id bigint, height double, weight double, cluster int, "
+                  "centroid_height double, centroid_weight double")
+
+
 def athlete_body_clusters(entries: DataFrame, k: int = 4, seed: int = 7,
                           max_iter: int = 300) -> DataFrame:
     """Athletes in k body-type clusters by mean height and weight (Euclidean k-means).
@@ -39,6 +44,8 @@ def athlete_body_clusters(entries: DataFrame, k: int = 4, seed: int = 7,
     members, so every athlete sits with its nearest centroid.
     """
     points = athlete_body_means(entries)
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
     features = VectorAssembler(inputCols=["height", "weight"], outputCol="_features")
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                     predictionCol="cluster")
@@ -99,11 +106,18 @@ def fit_medal_model(entries: DataFrame) -> tuple[PipelineModel, DataFrame]:
     return model, rows
 
 
+# Columns of the medal probability answer.
+PROBABILITY_SCHEMA = ("athlete_id bigint, games string, event string, sport string, noc string, "
+                      "medal_probability double, won int, held_out boolean")
+
+
 def medal_probability(entries: DataFrame) -> DataFrame:
     """Every entry with the learned chance of a medal, whether one was won, and `held_out`.
 
     The model never saw the held-out athletes, so their rows measure it fairly.
     """
+    if medal_features(entries).where(~held_out_flag()).isEmpty():
+        return entries.sparkSession.createDataFrame([], PROBABILITY_SCHEMA)
     model, rows = fit_medal_model(entries)
     return model.transform(rows).select(
         "athlete_id", "games", "event", "sport", "noc",

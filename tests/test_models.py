@@ -65,3 +65,11 @@ def test_imputation_beats_the_overall_mean_on_held_out_values(spark, sf001):
             baseline.append(abs(overall - truth[key]))
             assert r.height_source != "observed"
     assert errors and np.mean(errors) < np.mean(baseline)
+
+
+def test_models_answer_empty_input_with_empty_tables(spark, sf001):
+    empty = read_athlete_entries(spark, sf001).limit(0)
+    clusters = models.athlete_body_clusters(empty)
+    assert clusters.count() == 0 and "centroid_weight" in clusters.columns
+    scored = models.medal_probability(empty)
+    assert scored.count() == 0 and "medal_probability" in scored.columns
