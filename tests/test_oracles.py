@@ -1,5 +1,7 @@
 """Each analysis against its oracle SQL run by DuckDB over the same Parquet tables."""
 
+import os
+
 import pytest
 
 from podium import jobs
@@ -54,6 +56,5 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_oracle(spark, job, sql, scale):
-    import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, folder), duck_for(folder), sql)
