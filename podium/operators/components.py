@@ -1,17 +1,18 @@
-"""Connected components of a membership graph, by min-label propagation.
+"""Connected components by alternating star contraction.
 
-The graph is given as (member, group) rows: members sharing a group are
-linked. Links are never expanded into member pairs, which would grow with the
-square of a group's size; instead labels flow through the groups:
+Edges are kept as (node, parent) rows with parent < node. Each round does two
+steps, and both only need the smallest parent of each node:
 
-    group label  = min label of its members      (partial aggregate per group)
-    member label = min label of its groups       (partial aggregate per member)
+    small step: hang a node and its other parents below its smallest parent
+    large step: hang a node below the parent of its parent
 
-Both steps combine map-side, so a group holding a large share of all rows
-costs one partial minimum per task. Each round carries labels across one
-group; rounds repeat until no label changes. Labels are
-checkpointed every round, so the plan stays short and a lost executor only
-recomputes the current round.
+Every step keeps components whole, and what is left at the end is one star per
+component. Long chains halve each round, so the number of rounds grows with the
+logarithm of the largest component. Rounds are checkpointed: the plan stays
+short, and a lost executor only costs the current round.
+
+Groups of linked members are never expanded into pairs: each member is linked
+to the smallest of its group, found by a partial aggregate.
 """
 
 from __future__ import annotations
@@ -22,31 +23,45 @@ from pyspark.sql import functions as F
 from podium.session import ensure_checkpoint_dir
 
 
-def component_labels(memberships: DataFrame, member: str, group_cols: list[str],
-                     max_rounds: int = 200) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the undirected `edges` that is not its component's smallest node.
+
+    `edges` has two columns of one orderable type. Loops, repeated edges and
+    edges with a null end add nothing.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(c) for c in edges.columns)
+    links = (edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
+             .distinct().checkpoint())
+    while True:
+        smallest = links.groupBy("node").agg(F.min("parent").alias("least"))
+        pair = lambda node: F.struct(F.col(node).alias("node"), F.col("least").alias("parent"),
+                                     (F.col("parent") != F.col("least")).alias("moved"))
+        small = (links.join(smallest, "node").select(F.explode(F.array(pair("node"), pair("parent"))).alias("e"))
+                 .select("e.*").where("node != parent")
+                 .groupBy("node", "parent").agg(F.max("moved").alias("moved")))
+        above = small.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
+        large = (small.join(above, "parent", "left")
+                 .select("node", F.coalesce("above", "parent").alias("parent"),
+                         (F.col("moved") | F.col("above").isNotNull()).alias("moved"))
+                 .groupBy("node", "parent").agg(F.max("moved").alias("moved"))).checkpoint()
+        if large.where("moved").isEmpty():
+            return large.select("node", F.col("parent").alias("root"))
+        links = large.select("node", "parent")
+
+
+def component_labels(memberships: DataFrame, member: str, group_cols: list[str]) -> DataFrame:
     """(member, label): the smallest member id of each member's component.
 
-    `member` must be an orderable id column; `group_cols` identify a group.
-    Raises if the labels have not settled after `max_rounds` rounds.
+    Members that share a group are linked. `member` must be an orderable id
+    column; `group_cols` identify a group.
     """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = memberships.select(member, *group_cols).distinct().checkpoint()
-    labels = edges.groupBy(member).agg(F.col(member).alias("label")).select(member, "label")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        group_label = (edges.join(labels, member)
-                       .groupBy(*group_cols).agg(F.min("label").alias("_group_label")))
-        proposed = (edges.join(group_label, group_cols)
-                    .groupBy(member).agg(F.min("_group_label").alias("_proposed")))
-        updated = (labels.join(proposed, member, "left")
-                   .select(member, F.least("label", F.coalesce("_proposed", "label")).alias("label"),
-                           (F.col("_proposed") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        if updated.where(F.col("_changed")).isEmpty():
-            return updated.select(member, "label")
-        labels = updated.select(member, "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    ensure_checkpoint_dir(memberships.sparkSession)
+    rows = memberships.select(member, *group_cols).distinct().checkpoint()
+    first = rows.groupBy(*group_cols).agg(F.min(member).alias("_first"))
+    roots = component_roots(rows.join(first, group_cols).select(member, "_first"))
+    return (rows.select(member).distinct().join(roots.withColumnRenamed("node", member), member, "left")
+            .select(member, F.coalesce("root", member).alias("label")))
 
 
 def components_with_size(memberships: DataFrame, member: str, group_cols: list[str],
