@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import repeated_passages, simhash_groups, token_table, word_bpe
+from podium.llm import (
+    best_fit,
+    block_search,
+    language,
+    page_text,
+    passage_quality,
+    repeated_passages,
+    simhash_groups,
+    token_table,
+    weighted_minhash,
+    word_bpe,
+)
 from podium.session import new_job_dir
 
 
@@ -47,3 +58,67 @@ def document_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     # Texts without repeats keep their white space; the digest is of words joined by one space.
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, with the third of documents that the model never learned from marked."""
+    docs = read_table(spark, folder, "documents")
+    model = passage_quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", passage_quality.held_out().alias("held_out"),
+                         passage_quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return (page_text.extract_pages(read_table(spark, folder, "pages"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page's main text, by text, markup, address and host."""
+    pages = read_table(spark, folder, "pages")
+    texts = page_text.extract_pages(
+        pages.withColumn("declared", F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html[^>]*\slang=.?([a-z]{2,3})", 1))),
+        columns=("page_id", "url", "declared"))
+    model = language.fit_languages(read_table(spark, folder, "documents"))
+    host = F.lower(F.regexp_extract("url", r"://([^/:?#]+)", 1))
+    path_code = F.lower(F.regexp_extract("url", r"://[^/]+/([A-Za-z]{2})(?:[/?#]|$)", 1))
+    address = F.when(path_code != "", path_code).otherwise(F.regexp_extract(host, r"\.([a-z]{2})$", 1))
+    domain = F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1)
+    return (language.identify(texts, model, "text", F.col("declared"), address, host, domain)
+            .select("page_id", "url", "language", "confidence"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of 1,024 words."""
+    return best_fit.pack(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half taken from the next document.
+
+    near_edited and near_next estimate how alike the document is to that edited
+    text and to the next document.
+    """
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    signed = docs.withColumn("signature", weighted_minhash.signature(F.col("text")))
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half))
+    rows = (weighted_minhash.with_next(signed, "doc_id", ["text", "signature"])
+            .select("doc_id", n_chars.cast("long").alias("n_chars"), "signature", "next.signature", edited.alias("edited"))
+            .toDF("doc_id", "n_chars", "own", "following", "edited")
+            .withColumn("changed", weighted_minhash.signature(F.col("edited"))))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        weighted_minhash.signature_text(F.col("own")).alias("fingerprint"),
+        weighted_minhash.signature_text(F.col("changed")).alias("edited_fingerprint"),
+        weighted_minhash.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        weighted_minhash.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth vector."""
+    return block_search.nearest(read_table(spark, folder, "embeddings"), every=50, k=5)

@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.words import slices
@@ -52,15 +52,20 @@ def simhash(text: str, shingle: int, seed: int = 42, run: int = 1 << 15) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, bits): the fingerprint of every text as a signed 64-bit integer. A null text counts as empty."""
+    """(doc_id, text_key, bits): a hash and the fingerprint of every text, as signed 64-bit integers.
+
+    A null text counts as empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            bits = np.array([simhash(t, shingle) for t in batch.column(1).to_pylist()], "<u8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view("<i8"))], names=["doc_id", "bits"])
+            bits = np.array([simhash(t, shingle) for t in batch.column(2).to_pylist()], "<u8")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits.view("<i8"))],
+                                             names=["doc_id", "text_key", "bits"])
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
+                       F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(
+        run, "doc_id long, text_key long, bits long")
 
 
 def bit_agreement(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -224,6 +229,13 @@ def near_links(prints: DataFrame, distance: int, crowded: int = 1 << 14) -> Data
     return placed.mapInArrow(link, "a long, b long").distinct()
 
 
+def fingerprint_roots(rows: DataFrame, distance: int) -> DataFrame:
+    """(bits, root): one fingerprint of each group, for all fingerprints in `rows`."""
+    prints = rows.select("bits").distinct()
+    roots = component_roots(near_links(prints, distance)).withColumnRenamed("node", "bits")
+    return prints.join(roots, "bits", "left").select("bits", F.coalesce("root", "bits").alias("root"))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Fingerprint every text and group those that links of up to `distance` differing bits connect.
@@ -231,15 +243,32 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_colu
     One row per row of `docs`: doc_id, fingerprint (16 hex digits) and
     component_id, the smallest doc_id of the group. A null text counts as empty;
     texts without words have fingerprint 0 and link like others. Letters A-Z
-    count as small. Repeated rows are all kept. A null id takes no part in
-    choosing a component's id. An empty table gives an empty answer.
+    count as small. Repeated rows are all kept. A null id is never the
+    smallest. An empty table gives an empty answer.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, shingle, id_column, text_column).checkpoint()
-    prints = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = component_roots(near_links(prints, distance)).withColumnRenamed("node", "bits")
-    labelled = prints.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    first = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    labelled = fingerprint_roots(rows, distance).join(first, "bits")
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = labelled.join(smallest, "root").select("bits", "component_id")
     return rows.join(labels, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
+    """The rows of `docs` with only one of each group: that with the smallest id, null ids last."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = fingerprints(docs, shingle, id_column, text_column).checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    firsts = rows.groupBy("bits").agg(F.min(order).alias("first"))
+    kept = (fingerprint_roots(rows, distance).join(firsts, "bits").groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.coalesce("first.doc_id", F.lit(0)).alias("_id"), F.col("first.text_key").alias("_text_key"),
+                    F.col("first.doc_id").isNull().alias("_no_id")))
+    keys = ["_id", "_text_key", "_no_id"]
+    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_column).cast("long"), F.lit(0)),
+                              "_text_key": F.xxhash64(text_column), "_no_id": F.col(id_column).isNull()})
+    # Rows that repeat an id and a text are one document.
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
+    return keyed.join(kept, keys, "left_semi").withColumn("_number", number).where("_number = 1").drop(*keys, "_number")
