@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from podium.llm.words import slices
 
 _ODD = 0x9E3779B97F4A7C15
-_PLACE = np.dtype([("doc", "<i8"), ("text", "<i4"), ("start", "<i4")])
+# Ids are shifted to be positive and stored with the high byte first, so that places sort by document.
+_PLACE = np.dtype([("doc", ">u8"), ("text", "<i2"), ("start", "<i4")])
+_SHIFT = np.uint64(1 << 63)
 _WINDOW_BYTES = 5
 
 
@@ -71,7 +73,7 @@ def _binary(data: bytes, sizes: np.ndarray) -> pa.Array:
 
 
 def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, seed: int) -> pa.RecordBatch:
-    """Anchors of the texts: hash, smallest doc id, hashes of the passages around it, and where it stands."""
+    """Anchors of the texts: hash, hashes of the passages around it, and where it stands, smallest doc id first."""
     hashes, first = word_hashes(texts)
     hashes = np.r_[hashes, np.zeros(length, np.uint64)]
     grams, windows = _runs(hashes, seed), _runs(hashes, length)
@@ -86,7 +88,7 @@ def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length:
     head = np.flatnonzero(np.diff(at, prepend=-1) != 0)
     size = np.diff(np.r_[head, len(start)])
     place = np.empty(len(head), _PLACE)
-    place["doc"], place["text"] = doc_ids[doc[start[head]]], keys[doc[start[head]]]
+    place["doc"], place["text"] = doc_ids[doc[start[head]]].view(np.uint64) ^ _SHIFT, keys[doc[start[head]]]
     place["start"] = start[head] - first[doc[start[head]]]
     # The first and last passage of a row hold all its words.
     same = _mixed(least[head] + _mixed(windows[start[head]] + _mixed(windows[start[head] + size - 1])))
@@ -96,18 +98,17 @@ def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length:
     inside = np.repeat(head[one] - np.r_[0, np.cumsum(size[one])[:-1]], size[one]) + np.arange(size[one].sum())
     around = windows[start[inside]].view(np.uint8).reshape(-1, 8)[:, :_WINDOW_BYTES]
     return pa.RecordBatch.from_arrays(
-        [pa.array(least[head][one].view(np.int64)), pa.array(place["doc"][one]),
+        [pa.array(least[head][one].view(np.int64)),
          _binary(around.tobytes(), size[one] * _WINDOW_BYTES),
          _binary(place[order].tobytes(), np.diff(np.r_[new, len(order)]) * _PLACE.itemsize)],
-        names=["anchor", "first_doc", "around", "places"])
+        names=["anchor", "around", "places"])
 
 
 def _later_copies(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Word ranges that a document with a smaller id holds too. Rows come sorted by anchor and smallest doc id."""
+    """Word ranges that a document with a smaller id holds too. Rows come sorted by anchor and places."""
     here, seen = None, {}
     for batch in batches:
-        anchors, firsts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        around, places = batch.column(2), batch.column(3)
+        anchors, around, places = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
         # An anchor of one row with one place meets nothing. The outer rows may go on in other batches.
         near = np.r_[True, anchors[1:] == anchors[:-1]] | np.r_[anchors[1:] == anchors[:-1], True]
         rows = np.flatnonzero(near | (pc.binary_length(places).to_numpy() > _PLACE.itemsize))
@@ -116,11 +117,11 @@ def _later_copies(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         for i in rows.tolist():
             if anchors[i] != here:
                 here, seen = anchors[i], {}
-            first, data = int(firsts[i]), around[i].as_py()
+            data, place = around[i].as_py(), np.frombuffer(places[i].as_py(), _PLACE)
+            first = int(place["doc"][0])
             # The first row that holds a passage also names the smallest document with it.
             owner = [seen.setdefault(data[j:j + _WINDOW_BYTES], first) for j in range(0, len(data), _WINDOW_BYTES)]
-            place = np.frombuffer(places[i].as_py(), _PLACE)
-            if len(place) == 1 and owner[0] == owner[-1] == first and set(owner) == {first}:
+            if len(place) == 1 and set(owner) == {first}:
                 continue
             at = 0
             for own, run in groupby(owner):
@@ -132,7 +133,8 @@ def _later_copies(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                 at += size
         place = np.concatenate(found) if found else np.empty(0, _PLACE)
         start, end = np.array(ranges, np.int32).reshape(-1, 2).T + place["start"]
-        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in (place["doc"], place["text"], start, end)],
+        doc = (place["doc"].astype(np.uint64) ^ _SHIFT).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in (doc, place["text"], start, end)],
                                          names=["doc", "text_key", "start", "end"])
 
 
@@ -146,9 +148,9 @@ def repeated_ranges(docs: DataFrame, length: int, seed: int, id_column: str, tex
 
     return (docs.where(F.col(text_column).isNotNull())
             .select(_doc_key(id_column), _text_key(text_column), F.col(text_column).alias("text"))
-            .mapInArrow(anchors, "anchor long, first_doc long, around binary, places binary")
-            .repartition("anchor").sortWithinPartitions("anchor", "first_doc")
-            .mapInArrow(lambda batches: _later_copies(batches, length), "doc long, text_key int, start int, end int"))
+            .mapInArrow(anchors, "anchor long, around binary, places binary")
+            .repartition("anchor").sortWithinPartitions("anchor", "places")
+            .mapInArrow(lambda batches: _later_copies(batches, length), "doc long, text_key short, start int, end int"))
 
 
 def _doc_key(column: str):
@@ -157,7 +159,8 @@ def _doc_key(column: str):
 
 
 def _text_key(column: str):
-    return F.hash(column).alias("text_key")
+    # Tells apart rows that share an id but not a text.
+    return F.hash(column).bitwiseAND(0x7FFF).cast("short").alias("text_key")
 
 
 @F.arrow_udf(T.StructType().add("text", T.StringType()).add("n_words", T.LongType()).add("n_removed", T.LongType()))
