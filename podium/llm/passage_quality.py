@@ -94,7 +94,10 @@ def fit(examples: list[tuple[str, int]], width: int = 16, epochs: int = 20, batc
     model = PassageModel.start(rng, width)
     if not examples:
         return model
-    x, first = encode_passages([t for t, _ in examples])
+    # A few texts at a time: encoding takes many times a text's size.
+    parts = [encode_passages([t for t, _ in examples[i:i + 100]]) for i in range(0, len(examples), 100)]
+    before = np.cumsum([0, *(len(x) for x, _ in parts)])
+    x, first = np.concatenate([x for x, _ in parts]), np.concatenate([f + b for (_, f), b in zip(parts, before)])
     last, y = np.r_[first[1:], len(x)], np.array([label for _, label in examples], np.float32)
     mean, spread = ({k: np.zeros_like(v) for k, v in vars(model).items()} for _ in range(2))
     step = 0
