@@ -59,7 +59,10 @@ def top_entry_athletes(entries: DataFrame, k: int = 100) -> DataFrame:
 def sample_entries(entries: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Every row kept independently with the same probability, so each code keeps that fraction.
 
-    Bernoulli sampling needs no per-code fractions and no shuffle. The same
-    seed over the same files and split settings keeps the same rows.
+    `entries` must be read from Parquet files. A hash of the seed and the row's
+    place, its file and number, decides. So the same seed keeps the same rows
+    however the files are split, repeated rows are drawn each for itself, and
+    nothing is shuffled.
     """
-    return entries.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return entries.where(F.pmod(place, F.lit(1 << 40)) < fraction * (1 << 40))

@@ -61,3 +61,14 @@ def test_sample_fraction_per_code_and_repeatable(spark, sf001):
         assert abs(kept.get(noc, 0) - f * n) <= 4 * math.sqrt(f * (1 - f) * n) + 1, noc
     again = jobs.sampled_entries_by_noc(spark, sf001)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    kept = []
+    for size in ("128m", "200k", "50k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            kept.append(sorted(map(str, jobs.sampled_entries_by_noc(spark, sf001).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert kept[0] == kept[1] == kept[2] != []
