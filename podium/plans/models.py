@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.columns import (decimal_value, edition_year, is_edition, is_medal,
                                       small_int)
+from podium.session import ensure_checkpoint_dir
 
 
 def athlete_body_means(entries: DataFrame) -> DataFrame:
@@ -35,36 +36,64 @@ CLUSTER_SCHEMA = ("athlete_id bigint, height double, weight double, cluster int,
                   "centroid_height double, centroid_weight double")
 
 
-def athlete_body_clusters(entries: DataFrame, k: int = 4, seed: int = 7,
-                          max_iter: int = 300) -> DataFrame:
+def _nearest(centres: list[tuple[float, float]]) -> tuple[Column, Column]:
+    """The number of the nearest centre, the first of equally near ones, and its squared distance."""
+    squares = F.array(*((F.col("height") - h) ** 2 + (F.col("weight") - w) ** 2 for h, w in centres))
+    return (F.array_position(squares, F.array_min(squares)) - 1).cast("int"), F.array_min(squares)
+
+
+def body_centres(spots: DataFrame, k: int, seed: int) -> tuple[list[tuple[float, float]], list[tuple[float, float]]]:
+    """Stable k-means over `spots` (height, weight, athletes): the centres that assign, and their members' means.
+
+    Starts from Spark ML's k-means. An empty cluster is filled with the spot
+    farthest from its centre, and rounds go on until no spot is nearer to
+    another cluster's mean. Each round lowers the summed squares, so they end.
+    """
+    model = KMeans(k=k, seed=seed, featuresCol="_features", weightCol="athletes").fit(
+        VectorAssembler(inputCols=["height", "weight"], outputCol="_features").transform(spots))
+    centres = sorted({tuple(map(float, c)) for c in model.clusterCenters()})
+    wanted = min(k, spots.count())
+    while True:
+        while len(centres) < wanted:
+            far = spots.orderBy(_nearest(centres)[1].desc(), "height", "weight").first()
+            centres.append((far.height, far.weight))
+        nearest, _ = _nearest(centres)
+        mean = lambda c: F.sum(F.col(c) * F.col("athletes")) / F.sum("athletes")
+        means = [(r[1], r[2]) for r in spots.groupBy(nearest.alias("cluster")).agg(mean("height"), mean("weight"))
+                 .orderBy("cluster").collect()]
+        if len(means) == wanted:
+            own = F.get(F.array(*((F.col("height") - h) ** 2 + (F.col("weight") - w) ** 2 for h, w in means)), nearest)
+            if spots.where(own > _nearest(means)[1] + 1e-9).isEmpty():
+                return centres, means
+        centres = means
+
+
+def athlete_body_clusters(entries: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Athletes in k body-type clusters by mean height and weight (Euclidean k-means).
 
-    Spark ML's k-means (k-means|| start, distributed Lloyd rounds) runs until
-    no centre moves; each centroid is then recomputed as the mean of its
-    members, so every athlete sits with its nearest centroid.
+    There are k clusters if there are k distinct points, each centroid is the
+    mean of its members, and every athlete is with the nearest centroid.
     """
-    points = athlete_body_means(entries)
+    ensure_checkpoint_dir(entries.sparkSession)
+    points = athlete_body_means(entries).checkpoint()
     if points.isEmpty():
         return points.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
-    features = VectorAssembler(inputCols=["height", "weight"], outputCol="_features")
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                    predictionCol="cluster")
-    model = Pipeline(stages=[features, kmeans]).fit(points)
-    assigned = model.transform(points).select("athlete_id", "height", "weight", "cluster")
-    centroids = assigned.groupBy("cluster").agg(F.avg("height").alias("centroid_height"),
-                                                F.avg("weight").alias("centroid_weight"))
-    return assigned.join(F.broadcast(centroids), "cluster").select(
-        "athlete_id", "height", "weight", "cluster", "centroid_height", "centroid_weight")
+    spots = points.groupBy("height", "weight").agg(F.count("*").cast("double").alias("athletes")).checkpoint()
+    centres, means = body_centres(spots, k, seed)
+    at = lambda i: F.get(F.array(*(F.lit(m[i]) for m in means)), F.col("cluster"))
+    return points.withColumn("cluster", _nearest(centres)[0]).select(
+        "athlete_id", "height", "weight", "cluster", at(0).alias("centroid_height"), at(1).alias("centroid_weight"))
 
 
 def medal_features(entries: DataFrame) -> DataFrame:
     """One row per well-formed edition entry with the model's inputs and the label `won`."""
-    return (entries.where(is_edition() & F.col("sex").isin("M", "F"))
+    return (entries.where(is_edition())
             .select("athlete_id", "games", "event",
                     small_int("age").cast("double").alias("age"),
                     small_int("height").cast("double").alias("height"),
                     decimal_value("weight").alias("weight"),
                     F.when(F.col("sex") == "F", 1.0).otherwise(0.0).alias("female"),
+                    F.when(F.col("sex") == "M", 1.0).otherwise(0.0).alias("male"),
                     F.coalesce("sport", F.lit("unknown")).alias("sport"),
                     F.coalesce("noc", F.lit("unknown")).alias("noc"),
                     F.when(is_medal(), 1.0).otherwise(0.0).alias("won")))
@@ -85,8 +114,8 @@ def medal_model_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=["_sport_ix", "_noc_ix"], outputCols=["_sport_vec", "_noc_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_filled" for c in numeric]
-                        + ["female", "_sport_vec", "_noc_vec"], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="won", maxIter=50, regParam=0.001),
+                        + ["female", "male", "_sport_vec", "_noc_vec"], outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="won", maxIter=10_000, regParam=0.001),
     ])
 
 
@@ -140,9 +169,10 @@ def impute_body_measures(entries: DataFrame) -> DataFrame:
     """Every well-formed edition entry with height and weight, missing ones filled in.
 
     A missing value takes, in order: the mean of the athlete's known values;
-    the mean for the entry's sex, sport and decade; the mean for its sex.
+    the mean for the entry's sex, sport and decade; the mean for its sex
+    (`M`, `F` or any other); the mean of all.
     `height_source` and `weight_source` say which (or `observed`); a value
-    stays null only when none of these exist. The fallback tables are
+    stays null only when no entry has one. The fallback tables are
     aggregates joined back on their keys.
     """
     rows = (entries.where(is_edition())
@@ -153,19 +183,23 @@ def impute_body_measures(entries: DataFrame) -> DataFrame:
                                              F.avg("weight").alias("_aw"))
     group = rows.groupBy("sex", "sport", "era").agg(F.avg("height").alias("_gh"),
                                                     F.avg("weight").alias("_gw"))
-    by_sex = rows.groupBy("sex").agg(F.avg("height").alias("_sh"), F.avg("weight").alias("_sw"))
-    joined = (rows.join(athlete, "athlete_id", "left")
+    # At most three rows.
+    known_sex = F.when(F.col("sex").isin("M", "F"), F.col("sex")).otherwise("other").alias("_sex")
+    by_sex = rows.groupBy(known_sex).agg(F.avg("height").alias("_sh"), F.avg("weight").alias("_sw"))
+    overall = rows.agg(F.avg("height").alias("_oh"), F.avg("weight").alias("_ow")).first()
+    joined = (rows.withColumn("_sex", known_sex).join(athlete, "athlete_id", "left")
               .join(group, ["sex", "sport", "era"], "left")
-              .join(F.broadcast(by_sex), "sex", "left"))
+              .join(F.broadcast(by_sex), "_sex", "left"))
 
-    def filled(value: str, a: str, g: str, s: str):
-        chosen = F.coalesce(F.col(value), F.col(a), F.col(g), F.col(s))
+    def filled(value: str, a: str, g: str, s: str, o: float | None):
+        chosen = F.coalesce(F.col(value), F.col(a), F.col(g), F.col(s), F.lit(o).cast("double"))
         source = (F.when(F.col(value).isNotNull(), "observed").when(F.col(a).isNotNull(), "athlete")
-                  .when(F.col(g).isNotNull(), "group").when(F.col(s).isNotNull(), "sex"))
+                  .when(F.col(g).isNotNull(), "group").when(F.col(s).isNotNull(), "sex")
+                  .when(F.lit(o is not None), "overall"))
         return chosen, source
 
-    height, height_source = filled("height", "_ah", "_gh", "_sh")
-    weight, weight_source = filled("weight", "_aw", "_gw", "_sw")
+    height, height_source = filled("height", "_ah", "_gh", "_sh", overall["_oh"])
+    weight, weight_source = filled("weight", "_aw", "_gw", "_sw", overall["_ow"])
     return joined.select("athlete_id", "games", "event", "sex", "sport",
                          height.alias("height"), height_source.alias("height_source"),
                          weight.alias("weight"), weight_source.alias("weight_source"))

@@ -73,3 +73,25 @@ def test_models_answer_empty_input_with_empty_tables(spark, sf001):
     assert clusters.count() == 0 and "centroid_weight" in clusters.columns
     scored = models.medal_probability(empty)
     assert scored.count() == 0 and "medal_probability" in scored.columns
+
+
+def test_clusters_are_full_and_stable_for_few_distinct_points(spark, sf001):
+    spots = [(150, 50), (160, 60), (170, 70), (180, 80), (190, 95), (200, 130)]
+    for distinct in (4, 5, 6):
+        # Two points hold nearly all athletes.
+        people = [p for i, p in enumerate(spots[:distinct]) for _ in range(300 if i < 2 else 1)]
+        rows = [(i, "1996 Summer", str(h), str(w)) for i, (h, w) in enumerate(people)]
+        found = models.athlete_body_clusters(
+            spark.createDataFrame(rows, "athlete_id long, games string, height string, weight string")).collect()
+        centres = {r.cluster: (r.centroid_height, r.centroid_weight) for r in found}
+        assert sorted(centres) == [0, 1, 2, 3]
+        for r in found:
+            own = math.dist((r.height, r.weight), centres[r.cluster])
+            assert all(own <= math.dist((r.height, r.weight), c) + 1e-6 for c in centres.values())
+
+
+def test_every_edition_entry_gets_a_probability_and_measures(spark, sf001):
+    entries = read_athlete_entries(spark, sf001)
+    n = entries.where(F.col("games").rlike(r"^[0-9]{4} (Summer|Winter)\z")).count()
+    assert models.medal_probability(entries).where("medal_probability IS NOT NULL").count() == n
+    assert models.impute_body_measures(entries).where("height IS NOT NULL AND weight IS NOT NULL").count() == n
