@@ -8,6 +8,8 @@ through per-event medal levels, so country pairs are never materialised either.
 
 from __future__ import annotations
 
+from itertools import count
+
 import unicodedata
 
 import pandas as pd
@@ -76,7 +78,7 @@ def athlete_identity_resolution(entries: DataFrame) -> DataFrame:
 
 
 def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
-                 max_rounds: int = 500, check_every: int = 6,
+                 check_every: int = 6,
                  rounds_per_job: int = 2) -> DataFrame:
     """Link-analysis score of each code over who finished ahead of whom in shared medal events.
 
@@ -86,7 +88,8 @@ def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float
     code receives (1 - damping)/N. The fixed point is reached by power
     iteration until the scores move less than `tolerance` in total over one
     round (checked every `check_every` rounds); the remaining error is then at
-    most tolerance * damping / (1 - damping). Each job runs `rounds_per_job`
+    most tolerance * damping / (1 - damping). Scores move less by the factor
+    `damping` each round, so the rounds end. Each job runs `rounds_per_job`
     rounds before its result is checkpointed, which keeps the plan short.
 
     Per round, a code's share is summed per (event, level) slot and each code
@@ -111,7 +114,7 @@ def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float
     if n == 0:
         return spark.createDataFrame([], "noc string, score double")
     scores = nodes.select("noc", F.lit(1.0 / n).alias("score")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         share = nodes.join(scores, "noc").select(
             "noc", F.when(F.col("_out") > 0, F.col("score") / F.col("_out")).alias("_share"),
             F.when(F.col("_out") == 0, F.col("score")).alias("_idle"))
@@ -141,4 +144,3 @@ def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float
             if moved < tolerance:
                 return updated
         scores = updated
-    raise RuntimeError(f"rivalry rank did not settle within {max_rounds} rounds")

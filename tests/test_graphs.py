@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from podium import jobs
+from podium.operators.components import component_labels
 from podium.sources.tables import read_athlete_entries
 
 VALID = re.compile(r"[0-9]{4} (Summer|Winter)")
@@ -117,3 +118,9 @@ def test_rivalry_rank_solves_the_linear_system(spark, sf001):
     for noc, i in index.items():
         assert abs(got[noc] - s[i]) < 1e-8
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_a_long_chain_of_groups_is_one_component(spark):
+    rows = [(m, g) for g in range(300) for m in (g, g + 1)] + [(1000, 999)]
+    found = component_labels(spark.createDataFrame(rows, "member long, place long"), "member", ["place"])
+    assert {(r.member, r.label) for r in found.collect()} == {(m, 0) for m in range(301)} | {(1000, 1000)}
