@@ -27,16 +27,20 @@ RECOMMENDED_CONF = {
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+def sizing_conf(input_bytes: int, shuffled_bytes: int | None = None,
+                partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
     """Settings sized for an input of `input_bytes` (compressed, as stored).
 
-    Scans split files into `partition_bytes` pieces. Shuffles start with one
-    partition per `partition_bytes` of input, enough for the jobs that move
-    whole rows (dedupe, merges, the latest row per key); adaptive execution
-    coalesces the much smaller shuffles after partial aggregation and splits
-    skewed ones.
+    Scans split files into `partition_bytes` pieces. Shuffles are sized by what
+    a job moves, not by what it reads: most answers shuffle small partial
+    aggregates, taken as a hundredth of the input. Give `shuffled_bytes` for
+    jobs that move whole rows (dedupe, merges, the latest row per key).
+    Adaptive execution coalesces smaller shuffles and splits skewed ones.
+    A streaming query keeps a state store per shuffle partition; give streams
+    a session of their own, sized by the bytes of a batch.
     """
-    partitions = str(max(200, -(-input_bytes // partition_bytes)))
+    moved = input_bytes // 100 if shuffled_bytes is None else shuffled_bytes
+    partitions = str(max(200, -(-moved // partition_bytes)))
     size = str(partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": size,

@@ -19,10 +19,12 @@ def test_main_writes_the_answer(spark, sf001, tmp_path):
     assert rows_of(spark.read.parquet(out)) == rows_of(expected)
 
 
-def test_sizing_scales_shuffle_partitions_with_input():
+def test_sizing_scales_shuffle_partitions_with_what_is_shuffled():
     from podium.session import PARTITION_BYTES, sizing_conf
     small = sizing_conf(10 * 1024 * 1024)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    big = sizing_conf(100 * 1024 ** 4)
+    big = sizing_conf(100 * 1024 ** 4, shuffled_bytes=100 * 1024 ** 4)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
+    answers = sizing_conf(100 * 1024 ** 4)
+    assert int(answers["spark.sql.shuffle.partitions"]) == 1024 ** 4 // PARTITION_BYTES
     assert big["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
