@@ -121,7 +121,7 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("held"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("shard_offset"))
-    return rows.join(starts, "shard").select(
+    return rows.join(F.broadcast(starts), "shard").select(
         "doc_id", (F.col("shard_offset") + F.col("shard_start")).alias("start"), "n_tokens", "token_ids")
 
 
