@@ -25,7 +25,7 @@ class WordMemory(dict):
         if len(self) > self.limit or self.chars > self.limit_chars:
             self.clear()
             self.chars = 0
-        missing = list(set(words).difference(self))
+        missing = [w for w in set(words) if w not in self]
         self.chars += sum(map(len, missing))
         self.update(zip(missing, self.encode(missing)))
 
