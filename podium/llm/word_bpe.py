@@ -120,9 +120,10 @@ class WordBpe:
                     if not found:
                         break
                     pair = (found[-1], token)
-                    if pair not in self.fits:
-                        self.fits[pair] = self._apart(*pair)
-                    if self.fits[pair]:
+                    fits = self.fits.get(pair)
+                    if fits is None:
+                        fits = self.fits[pair] = self._apart(*pair)
+                    if fits:
                         break
                 token = self.shorter[token]
             if token is None:
@@ -136,11 +137,10 @@ class WordBpe:
                 token = longest[place] if place < len(form) else None
         return found
 
-    def encode_word(self, word: str) -> list[int]:
-        """Token ids of a text without white space."""
+    def pieces(self, word: str) -> list[str]:
+        """The pieces of a text without white space, which are encoded each for itself."""
         # Capital sigma becomes the plain small letter, wherever it stands.
-        word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return [token for piece in self.pattern.findall(word) for token in self.encode_piece(piece)]
+        return self.pattern.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
 
     def decode(self, ids: list[int]) -> str:
         """Token texts joined by single spaces."""
@@ -160,13 +160,26 @@ def _reader(tokenizer_json: str):
     """
     bpe = WordBpe(tokenizer_json)
 
-    def encode(words: list[str]) -> list[tuple[str, int, str]]:
+    def encode_pieces(pieces: list[str]) -> list[tuple[str, int, str]]:
         if len(bpe.fits) > 1_000_000:
             bpe.fits.clear()
-        found = map(bpe.encode_word, words)
+        found = map(bpe.encode_piece, pieces)
         return [(" ".join(map(str, ids)), len(ids), bpe.decode(ids)) for ids in found]
 
-    memory = WordMemory(encode, limit=200_000, limit_chars=4_000_000)
+    # Words differ by capitals and punctuation more often than by their pieces.
+    piece_memory = WordMemory(encode_pieces, limit=300_000, limit_chars=4_000_000)
+
+    def joined(parts: list[tuple[str, int, str]]) -> tuple[str, int, str]:
+        if len(parts) == 1:
+            return parts[0]
+        return " ".join([p[0] for p in parts]), sum([p[1] for p in parts]), " ".join([p[2] for p in parts])
+
+    def encode(words: list[str]) -> list[tuple[str, int, str]]:
+        cut = list(map(bpe.pieces, words))
+        piece_memory.learn([piece for pieces in cut for piece in pieces])
+        return [joined([piece_memory[piece] for piece in pieces]) for pieces in cut]
+
+    memory = WordMemory(encode, limit_chars=8_000_000)
     special = {name: (str(token), 1, name) for name, token in bpe.special.items()}
 
     def known(text: str) -> list[tuple[str, int, str]]:
