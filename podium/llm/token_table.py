@@ -64,7 +64,22 @@ def encoder(tokenizer_json: str, end_id: int):
         return [np.array(e.ids, "<u4").tobytes()
                 for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    spaced = WordMemory(lambda words: ids([" " + w for w in words]))
+    starts_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    starts_word[[i for t, i in tokenizer.get_vocab().items() if t.startswith("Ġ")]] = True
+
+    def word_ids(words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it. Many words go as one text, cut again at the tokens with a space."""
+        found = dict.fromkeys(words)
+        odd = [w for w in words if not w or " " in w]
+        found.update(zip(odd, ids([" " + w for w in odd])))
+        plain = [w for w in words if w and " " not in w]
+        parts = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
+        for part, data in zip(parts, ids([" " + " ".join(part) for part in parts])):
+            cuts = [*(4 * np.flatnonzero(starts_word[np.frombuffer(data, "<u4")])).tolist(), len(data)]
+            found.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        return list(found.values())
+
+    spaced = WordMemory(word_ids)
 
     def encode(texts: list[str]) -> list[bytes]:
         # The strings of special tokens can stand anywhere in a text, so such texts are encoded whole.
