@@ -15,7 +15,7 @@ from podium.plans import approximate, graphs, landing, models, athletes, cleanin
 from podium.session import new_job_dir
 from podium.sources import delivery
 from podium.sources.tables import (ATHLETE_ENTRIES_SCHEMA, read_athlete_entries, read_entry_lines,
-                                   read_noc_lookup, table_files)
+                                   read_noc_lookup, read_table, table_files)
 from podium.streaming import streams
 
 
@@ -227,6 +227,10 @@ def medal_rate_by_noc(spark: SparkSession, folder: str) -> DataFrame:
     return medals.medal_rate_by_noc(_entries(spark, folder))
 
 
+def host_advantage_by_noc(spark: SparkSession, folder: str) -> DataFrame:
+    return medals.host_advantage_by_noc(_entries(spark, folder), read_table(spark, folder, "edition_hosts"))
+
+
 def first_medal_per_noc(spark: SparkSession, folder: str) -> DataFrame:
     return medals.first_medal_per_noc(_entries(spark, folder))
 

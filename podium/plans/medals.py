@@ -100,6 +100,26 @@ def medal_rate_by_noc(entries: DataFrame) -> DataFrame:
             .withColumn("medal_rate", F.col("medal_rows") / F.col("entries")))
 
 
+def host_advantage_by_noc(entries: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Medal rate of each code at the editions it hosted against its rate elsewhere."""
+    per_games = (entries.where(is_edition() & F.col("noc").isNotNull())
+                 .groupBy("noc", "games")
+                 .agg(F.count("*").alias("entries"), F.count_if(is_medal()).alias("medals")))
+    hosted = hosts.select(F.col("host_noc").alias("noc"), "games", F.lit(True).alias("home")).distinct()
+    at_home = F.coalesce("home", F.lit(False))
+    total = lambda column, rows: F.sum(F.when(rows, F.col(column)).otherwise(0))
+    return (per_games.join(hosted, ["noc", "games"], "left")
+            .groupBy("noc")
+            .agg(F.count_if(at_home).alias("home_games"),
+                 total("entries", at_home).alias("home_entries"), total("medals", at_home).alias("home_medals"),
+                 total("entries", ~at_home).alias("away_entries"), total("medals", ~at_home).alias("away_medals"))
+            .where("home_games > 0")
+            .withColumns({"home_rate": F.col("home_medals") / F.col("home_entries"),
+                          "away_rate": F.try_divide("away_medals", "away_entries")})
+            .select("noc", "home_games", "home_entries", "home_medals", "home_rate", "away_entries", "away_medals",
+                    "away_rate", (F.col("home_rate") - F.col("away_rate")).alias("advantage")))
+
+
 def first_medal_per_noc(entries: DataFrame) -> DataFrame:
     """The earliest edition at which each code won a medal, with the medals won there."""
     per_games = (_edition_medals(entries).groupBy("noc", "games")

@@ -41,10 +41,17 @@ ENTRY_LINES_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+EDITION_HOSTS_SCHEMA = T.StructType([
+    T.StructField("games", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("host_noc", T.StringType()),
+])
+
 SCHEMAS = {
     "athlete_entries": ATHLETE_ENTRIES_SCHEMA,
     "noc_lookup": NOC_LOOKUP_SCHEMA,
     "entry_lines": ENTRY_LINES_SCHEMA,
+    "edition_hosts": EDITION_HOSTS_SCHEMA,
 }
 
 
