@@ -4,9 +4,10 @@ A text is a set of word shingles weighted by how often they occur. Each shingle
 draws a gamma-based sample from its hash: a quantised weight and a score whose
 smallest value wins. Two texts pick the same winner with the chance that their
 weights overlap, so the share of equal picks estimates the generalised Jaccard
-similarity: summed minima over summed maxima of the weights. Shingles are dealt
-to slots by their hash and compete within them, so that one sample per shingle
-fills the whole signature.
+similarity: summed minima over summed maxima of the weights. Occurrences of a
+shingle are dealt to slots by their hash, and the shares of shingles compete
+within each slot. So a shingle's part of the signature follows its weight, and
+a text needs no more samples than it has shingles.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def _uniform(bits: Column) -> Column:
     return (bits.bitwiseAND(0xFFFFFFFF) + 0.5) / 2.0**32
 
 
-def _sample(term: Column, weight: Column) -> Column:
-    """A term's slot, score and sample in one number: the smallest of a slot wins it."""
+def _sample(term: Column, weight: Column | None = None) -> Column:
+    """A term's slot, score and sample in one number: the smallest of a slot wins it. No weight means 1."""
 
     def draw(h: Column) -> Column:
         a, b, c = (F.get(h, F.lit(i)) for i in range(3))
@@ -39,14 +40,35 @@ def _sample(term: Column, weight: Column) -> Column:
         return F.struct(r.alias("r"), scale.alias("c"), _uniform(c).alias("beta"))
 
     def pick(d: Column) -> Column:
-        return _let(F.floor(F.log(weight) / d["r"] + d["beta"]), lambda t: (
-            F.shiftleft(term, 64 - _SLOT_BITS)
-            + F.shiftleft(((d["c"] - d["r"] * (t - d["beta"] + 1) + 128) * 2.0**33).cast("long"), 16)
-            + F.xxhash64(term, t).bitwiseAND(0xFFFF)))
+        number = lambda t: (F.shiftleft(term, 64 - _SLOT_BITS)
+                            + F.shiftleft(((d["c"] - d["r"] * (t - d["beta"] + 1) + 128) * 2.0**33).cast("long"), 16)
+                            + F.xxhash64(term, t).bitwiseAND(0xFFFF))
+        # The logarithm of weight 1 is 0, and so is the quantised weight.
+        return number(F.lit(0).cast("long")) if weight is None else _let(F.floor(F.log(weight) / d["r"] + d["beta"]), number)
 
     return _let(_let(F.array(*(F.xxhash64(term, F.lit(i)) for i in range(3))), draw), pick)
 
 
+def _counted(s: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of each distinct value of the sorted array `s` and the number of times it occurs."""
+    starts = F.filter(F.transform(s, lambda x, i: F.when((i == 0) | (x != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
+    return _let(starts, lambda at: F.transform(at, lambda i, k: body(F.get(s, i), F.coalesce(F.get(at, k + 1), F.size(s)) - i)))
+
+
+def _shares(shingle: Column, count: Column) -> Column:
+    """Samples of a shingle's shares: its first occurrence has the slot of its own hash, each other one a slot by its number.
+
+    The share in another slot is a term of its own, with the slot in its low bits.
+    """
+    low = (1 << _SLOT_BITS) - 1
+    home = shingle.bitwiseAND(low)
+    term = lambda slot: F.when(slot == home, shingle).otherwise(F.xxhash64(shingle, slot).bitwiseAND(~low) + slot)
+    terms = F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.when(k == 0, shingle).otherwise(
+        _let(F.xxhash64(shingle, k).bitwiseAND(low), term)))
+    return F.when(count == 1, F.array(_sample(shingle))).otherwise(
+        _let(F.sort_array(terms), lambda t: _counted(t, lambda x, n: _sample(x, n.cast("double")))))
+
+
 def signature(text: Column, shingle: int = 5) -> Column:
     """The winners of a text's slots: an array of numbers that hold slot and sample. Empty without words.
 
@@ -58,11 +80,7 @@ def signature(text: Column, shingle: int = 5) -> Column:
         F.sequence(F.lit(0), F.greatest(F.size(w) - shingle, F.lit(0))),
         lambda i: F.xxhash64(*(F.get(w, i + j) for j in range(shingle))))).otherwise(F.array().cast("array<long>")))
 
-    def terms(s: Column) -> Column:
-        starts = F.filter(F.transform(s, lambda x, i: F.when((i == 0) | (x != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
-        return _let(starts, lambda at: F.transform(at, lambda i, k: _sample(
-            F.get(s, i), (F.coalesce(F.get(at, k + 1), F.size(s)) - i).cast("double"))))
-
+    terms = lambda s: F.flatten(_counted(s, _shares))
     slot = lambda x: F.shiftrightunsigned(x, 64 - _SLOT_BITS)
     winners = lambda p: F.filter(p, lambda x, i: (i == 0) | (slot(x) != slot(F.get(p, i - 1))))
     return F.transform(_let(F.sort_array(_let(F.sort_array(hashes), terms)), winners),

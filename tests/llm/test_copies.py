@@ -94,6 +94,19 @@ def test_signatures_estimate_weighted_similarity(spark):
     assert [r[0] for r in odd.collect()] == [1.0, 1.0, 0.0]
 
 
+def test_repeated_lines_count_by_their_weight_in_signatures(spark):
+    rng = random.Random(8)
+    draw = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shingles = lambda t: Counter(zip(*(t.split()[i:] for i in range(5))))
+    lines = " one line that stands here often" * 150
+    rows = [(draw(n) + lines, draw(n) + lines[:len(lines) // part]) for n in (300, 900) for part in (1, 2)]
+    found = spark.createDataFrame(rows, "a string, b string").select("a", "b", weighted_minhash.likeness(
+        weighted_minhash.signature(F.col("a")), weighted_minhash.signature(F.col("b")))).collect()
+    for a, b, near in found:
+        a, b = shingles(a), shingles(b)
+        assert abs(near - (a & b).total() / (a | b).total()) < 0.16
+
+
 def test_next_row_wraps_and_nulls_come_last(spark):
     ids = [7, 3, 3, 12, None, -4, *range(20, 60)]
     rows = spark.createDataFrame([(i, f"t{i}-{n}") for n, i in enumerate(ids)], "id long, text string")
