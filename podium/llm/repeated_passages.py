@@ -7,9 +7,11 @@ every passage of the threshold length around it is looked up among those of
 documents with a smaller id. Passages found so are cut together to maximal
 repeats, which are removed; the first document keeps its text.
 
-Anchors travel with 40-bit hashes of the passages around them, not with text.
+Anchors travel with 64-bit hashes of the passages around them, not with text.
 Documents of one map task that agree around an anchor share a row, so a passage
-that most documents hold sends one row per map task.
+that most documents hold sends few rows per map task. Passages around an anchor
+that stands in very many places meet by their own hash instead, so that a
+common phrase spreads over tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ _ODD = 0x9E3779B97F4A7C15
 # Ids are shifted to be positive and stored with the high byte first, so that places sort by document.
 _PLACE = np.dtype([("doc", ">u8"), ("text", "<i2"), ("start", "<i4")])
 _SHIFT = np.uint64(1 << 63)
-_WINDOW_BYTES = 5
+_WINDOW_BYTES = 8
+# An anchor with this many different surroundings in one of so many documents is common.
+_COMMON_ROWS, _COMMON_SAMPLE = 128, 64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -72,8 +76,12 @@ def _binary(data: bytes, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, seed: int) -> pa.RecordBatch:
-    """Anchors of the texts: hash, hashes of the passages around it, and where it stands, smallest doc id first."""
+def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, seed: int,
+                common: np.ndarray) -> pa.RecordBatch:
+    """Anchors of the texts: hash, hashes of the passages around it, and where it stands, smallest doc id first.
+
+    Each passage around one of the `common` anchors makes a row with its own hash as the anchor.
+    """
     hashes, first = word_hashes(texts)
     hashes = np.r_[hashes, np.zeros(length, np.uint64)]
     grams, windows = _runs(hashes, seed), _runs(hashes, length)
@@ -87,6 +95,10 @@ def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length:
     # Neighbouring passages with the same anchor make one row.
     head = np.flatnonzero(np.diff(at, prepend=-1) != 0)
     size = np.diff(np.r_[head, len(start)])
+    parted = np.repeat(np.isin(least[head], common), size)
+    head = np.flatnonzero((np.diff(at, prepend=-1) != 0) | parted)
+    size = np.diff(np.r_[head, len(start)])
+    anchor = np.where(parted, windows[start], least)[head]
     place = np.empty(len(head), _PLACE)
     place["doc"], place["text"] = doc_ids[doc[start[head]]].view(np.uint64) ^ _SHIFT, keys[doc[start[head]]]
     place["start"] = start[head] - first[doc[start[head]]]
@@ -98,7 +110,7 @@ def anchor_rows(doc_ids: np.ndarray, keys: np.ndarray, texts: list[str], length:
     inside = np.repeat(head[one] - np.r_[0, np.cumsum(size[one])[:-1]], size[one]) + np.arange(size[one].sum())
     around = windows[start[inside]].view(np.uint8).reshape(-1, 8)[:, :_WINDOW_BYTES]
     return pa.RecordBatch.from_arrays(
-        [pa.array(least[head][one].view(np.int64)),
+        [pa.array(anchor[one].view(np.int64)),
          _binary(around.tobytes(), size[one] * _WINDOW_BYTES),
          _binary(place[order].tobytes(), np.diff(np.r_[new, len(order)]) * _PLACE.itemsize)],
         names=["anchor", "around", "places"])
@@ -141,14 +153,22 @@ def _later_copies(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 def repeated_ranges(docs: DataFrame, length: int, seed: int, id_column: str, text_column: str) -> DataFrame:
     """(doc, text_key, start, end): word ranges of documents that also stand in one with a smaller id."""
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4_000_000):
-            yield anchor_rows(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist(),
-                              length, seed)
+    texts = (docs.where(F.col(text_column).isNotNull())
+             .select(_doc_key(id_column), _text_key(text_column), F.col(text_column).alias("text")))
+
+    def anchors(rows: DataFrame, common: np.ndarray) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 4_000_000):
+                yield anchor_rows(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist(),
+                                  length, seed, common)
+
+        return rows.mapInArrow(run, "anchor long, around binary, places binary")
 
-    return (docs.where(F.col(text_column).isNotNull())
-            .select(_doc_key(id_column), _text_key(text_column), F.col(text_column).alias("text"))
-            .mapInArrow(anchors, "anchor long, around binary, places binary")
+    # The sample only decides where passages meet. An anchor beyond the limit has less than a task's share of rows.
+    sample = texts.where(F.pmod(F.xxhash64("doc", "text_key"), F.lit(_COMMON_SAMPLE)) == 0)
+    common = (anchors(sample, np.empty(0, np.uint64)).groupBy("anchor").count().where(F.col("count") >= _COMMON_ROWS)
+              .orderBy(F.desc("count"), "anchor").limit(1 << 16).collect())
+    return (anchors(texts, np.array([r.anchor for r in common], np.int64).view(np.uint64))
             .repartition("anchor").sortWithinPartitions("anchor", "places")
             .mapInArrow(lambda batches: _later_copies(batches, length), "doc long, text_key short, start int, end int"))
 

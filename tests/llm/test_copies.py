@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from podium.llm import repeated_passages, simhash_groups, weighted_minhash
@@ -60,7 +62,10 @@ def test_crowded_places_are_cut_without_losing_links(spark):
     assert whole == cut
 
 
-def test_repeats_of_earlier_documents_go_and_all_else_stays(spark):
+@pytest.mark.parametrize("common", [128, 1])
+def test_repeats_of_earlier_documents_go_and_all_else_stays(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "_COMMON_ROWS", common)
+    monkeypatch.setattr(repeated_passages, "_COMMON_SAMPLE", 64 if common > 1 else 1)
     docs = _docs(spark)
     rows = [(r.doc_id if r.doc_id is not None else 2**63, r.text) for r in docs.collect()]
     first = {}
@@ -79,6 +84,17 @@ def test_repeats_of_earlier_documents_go_and_all_else_stays(spark):
     assert expected == Counter((2**63 if r.doc_id is None else r.doc_id, r.text, *r.repeats) for r in found.collect())
 
 
+def test_passages_around_a_common_anchor_meet_by_their_own_hash():
+    texts = [" ".join([*(f"a{i}-{n}" for n in range(8)), "one phrase of twelve words that all of these texts hold in common", *(f"b{i}-{n}" for n in range(8))])
+             for i in range(300)]
+    rows = lambda common: repeated_passages.anchor_rows(
+        np.arange(300), np.zeros(300, np.int16), texts, 13, 5, np.array(common, np.int64).view(np.uint64))
+    counts = Counter(rows([]).column("anchor").to_pylist())
+    spread = Counter(rows([a for a, n in counts.items() if n > 1]).column("anchor").to_pylist())
+    assert max(counts.values()) == 300 and max(spread.values()) == 1
+    assert {len(x) % 8 for x in rows([]).column("around").to_pylist()} == {0}
+
+
 def test_signatures_estimate_weighted_similarity(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(5000)]
