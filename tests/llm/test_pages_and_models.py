@@ -22,6 +22,13 @@ def test_page_text_keeps_the_article_only(spark):
         (1, "A & B One two three"), (2, ""), (3, ""), (3, ""), *zip((10, 11, 12), own), (20, f"{notice} {own[0]}")]
 
 
+def test_names_of_a_state_do_not_discard_the_text():
+    for page in ('<article class="post has-comments">Text<div class="comment-list">C</div></article><div>Other</div>',
+                 '<div class="layout with-sidebar" id="no-ads"><div class="left sidebar">S</div>Text<div id="site-footer">F</div></div>',
+                 '<main class="has-header share-enabled"><p>Text</p><ul class="share-buttons"><li>S</ul></main>'):
+        assert page_text.page_text(page)[0] == "Text"
+
+
 def test_language_follows_text_and_doubtful_text_follows_its_host(spark):
     rng = random.Random(1)
     words = {"en": "the of and that with this from have".split(), "de": "der die und nicht eine auch werden über".split()}
