@@ -71,6 +71,12 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return _mixed(total)
 
 
+def run_hashes(text: str, size: int) -> np.ndarray:
+    """Hash of each run of `size` words of one text."""
+    hashes, _ = word_hashes([text])
+    return _runs(hashes, size) if len(hashes) >= size else np.empty(0, np.uint64)
+
+
 def _binary(data: bytes, sizes: np.ndarray) -> pa.Array:
     offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

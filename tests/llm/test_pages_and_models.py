@@ -29,6 +29,18 @@ def test_names_of_a_state_do_not_discard_the_text():
         assert page_text.page_text(page)[0] == "Text"
 
 
+def test_repeats_of_a_host_go_whatever_its_size(spark):
+    rng = random.Random(6)
+    draw = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    notices = [draw(15) for _ in range(10)]
+    own = [draw(20) for _ in range(20)]
+    rows = [(i, "http://a.x/", f"<p>{text}</p><p>{notices[i // 2]}</p>") for i, text in enumerate(own)]
+    pages = spark.createDataFrame(rows + rows[:1] * 5, "page_id long, url string, html string")
+    for size in (300, 20_000_000):
+        found = page_text.extract_pages(pages, chunk_chars=size).collect()
+        assert sorted((r.page_id, r.text) for r in found) == sorted([*enumerate(own), *[(0, own[0])] * 5])
+
+
 def test_language_follows_text_and_doubtful_text_follows_its_host(spark):
     rng = random.Random(1)
     words = {"en": "the of and that with this from have".split(), "de": "der die und nicht eine auch werden über".split()}
