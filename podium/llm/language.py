@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,21 +44,25 @@ class LanguageModel:
                 if len(cells) else None for cells in _triples(texts)]
 
 
-def fit_languages(docs: DataFrame, max_documents: int = 4000, max_chars: int = 20_000) -> LanguageModel:
-    """Learn from a bounded sample of documents with doc_id, text and lang.
+def fit_languages(docs: DataFrame, max_documents: int = 1000, max_chars: int = 20_000) -> LanguageModel:
+    """Learn from a bounded sample of each language's documents with doc_id, text and lang.
 
-    At most `max_documents`, chosen by a hash of the id, and only texts of up
-    to `max_chars` characters. A language needs 5 documents in the sample.
+    At most `max_documents` of a language, chosen by a hash of the id, and the
+    first `max_chars` characters of each. A language needs 5 documents.
     """
-    ids = docs.where("lang IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = (docs.where((F.length("text") <= max_chars) & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-            .join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).collect())
-    texts: dict[str, list[str]] = {}
-    for row in rows:
-        texts.setdefault(row.row.lang, []).append(row.row.text)
-    languages = sorted(k for k, v in texts.items() if len(v) >= 5)
-    counts = np.array([sum(np.bincount(c, minlength=_CELLS) for c in _triples(texts[k])) for k in languages]).reshape(-1, _CELLS)
-    return LanguageModel(languages, np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)).astype(np.float32))
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = known.select("lang", "doc_id").withColumn("rank", rank).where(F.col("rank") <= max_documents).select("lang", "doc_id").distinct()
+    rows = (known.select("lang", "doc_id", F.substring("text", 1, max_chars).alias("text"))
+            .join(F.broadcast(ids), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text")))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        cells = sum(np.bincount(c, minlength=_CELLS) for c in _triples(group["text"].tolist()))
+        return pd.DataFrame({"lang": group["lang"].iloc[:1], "n": len(group), "cells": [cells]})
+
+    found = sorted(rows.groupBy("lang").applyInPandas(count, "lang string, n long, cells array<long>").where("n >= 5").collect())
+    counts = np.array([r.cells for r in found]).reshape(-1, _CELLS)
+    return LanguageModel([r.lang for r in found], np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)).astype(np.float32))
 
 
 def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column | None = None,

@@ -41,6 +41,12 @@ def test_repeats_of_a_host_go_whatever_its_size(spark):
         assert sorted((r.page_id, r.text) for r in found) == sorted([*enumerate(own), *[(0, own[0])] * 5])
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "en" if i % 50 else "fi", "some text of this language") for i in range(500)]
+    assert language.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"),
+                                  max_documents=40).languages == ["en", "fi"]
+
+
 def test_language_follows_text_and_doubtful_text_follows_its_host(spark):
     rng = random.Random(1)
     words = {"en": "the of and that with this from have".split(), "de": "der die und nicht eine auch werden über".split()}
