@@ -21,10 +21,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays in doubt."""
+    """Drop documents without letters, those whose language stays in doubt, and those in none of the known languages.
+
+    If no language can be learned, all documents with letters stay.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs.withColumnsRenamed({"language": "_language", "confidence": "_confidence"}),
-                              language.fit_languages(docs), "text", declared=F.col("lang"), host=F.col("source"))
-    return found.where("confidence >= 0.5").drop("language", "confidence").withColumnsRenamed(
+                              model, "text", declared=F.col("lang"), host=F.col("source"))
+    known = found.where("confidence >= 0.5").where(language.is_usual(model, "text", "language"))
+    return known.drop("language", "confidence").withColumnsRenamed(
         {"_language": "language", "_confidence": "confidence"})
 
 

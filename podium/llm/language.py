@@ -33,16 +33,29 @@ def _triples(texts: list[str]) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Languages, and the logarithm of each byte triple's share in each of them."""
+    """Languages, and the logarithm of each byte triple's share in each of them.
+
+    `usual` has three figures per language: the mean log share of a text's
+    triples, its variance between texts, and the variance within a text.
+    """
 
     languages: list[str]
     log_share: np.ndarray
+    usual: np.ndarray
 
     def evidence(self, texts: list[str], weight: int) -> list[list[float] | None]:
         """Log likelihood per language, as of `weight` triples at most, since they are not independent."""
         return [(self.log_share[:, cells].mean(1, dtype=np.float64) * min(len(cells), weight)).tolist()
                 if len(cells) else None for cells in _triples(texts)]
 
+    def is_usual(self, text: str, language: str) -> bool:
+        """Whether the text's triples are about as likely as those of other texts in its language."""
+        cells, k = next(_triples([text])), self.languages.index(language)
+        mean, between, within = self.usual[k]
+        # Triples overlap, so three of them count as one.
+        return len(cells) > 0 and bool(self.log_share[k, cells].mean(dtype=np.float64)
+                                       > mean - 4 * np.sqrt(between + 3 * within / len(cells) + 0.0025))
+
 
 def fit_languages(docs: DataFrame, max_documents: int = 1000, max_chars: int = 20_000) -> LanguageModel:
     """Learn from a bounded sample of each language's documents with doc_id, text and lang.
@@ -57,12 +70,32 @@ def fit_languages(docs: DataFrame, max_documents: int = 1000, max_chars: int = 2
             .join(F.broadcast(ids), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text")))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        cells = sum(np.bincount(c, minlength=_CELLS) for c in _triples(group["text"].tolist()))
-        return pd.DataFrame({"lang": group["lang"].iloc[:1], "n": len(group), "cells": [cells]})
-
-    found = sorted(rows.groupBy("lang").applyInPandas(count, "lang string, n long, cells array<long>").where("n >= 5").collect())
+        texts = [np.bincount(c, minlength=_CELLS) for c in _triples(group["text"].tolist()) if len(c)]
+        cells, means, within = sum(texts, np.zeros(_CELLS, np.int64)), [], []
+        for own in texts:
+            # Each text is judged by the others.
+            others = cells - own + 0.5
+            logs, share = np.log(others / others.sum()), own / own.sum()
+            means.append(share @ logs)
+            within.append(share @ logs**2 - means[-1] ** 2)
+        usual = [np.mean(means), np.var(means), np.mean(within)] if texts else []
+        return pd.DataFrame({"lang": group["lang"].iloc[:1].tolist(), "n": [len(texts)], "cells": [cells], "usual": [usual]})
+
+    found = sorted(rows.groupBy("lang").applyInPandas(count, "lang string, n long, cells array<long>, usual array<double>")
+                   .where("n >= 5").collect())
     counts = np.array([r.cells for r in found]).reshape(-1, _CELLS)
-    return LanguageModel([r.lang for r in found], np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)).astype(np.float32))
+    return LanguageModel([r.lang for r in found], np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)).astype(np.float32),
+                         np.array([r.usual for r in found]).reshape(-1, 3))
+
+
+def is_usual(model: LanguageModel, text: str, language: str) -> Column:
+    """Whether a text is as likely as others in its language; false without a text or a language."""
+
+    @F.arrow_udf(T.BooleanType())
+    def run(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        return pa.array([bool(t and k) and model.is_usual(t, k) for t, k in zip(texts.to_pylist(), languages.to_pylist())], pa.bool_())
+
+    return run(text, language)
 
 
 def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column | None = None,

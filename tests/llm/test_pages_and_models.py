@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from podium.llm import best_fit, block_search, language, page_text, passage_quality
 
 
@@ -62,6 +63,19 @@ def test_language_follows_text_and_doubtful_text_follows_its_host(spark):
     assert language.identify(rows.limit(0), language.fit_languages(docs.limit(0)), "text").count() == 0
 
 
+def test_texts_in_no_known_language_go_but_stay_if_none_is_known(spark):
+    rng = random.Random(4)
+    words = {"en": "the of and that with this from have been which their would there".split(),
+             "de": "der die und nicht eine auch werden über sich noch einen wurde".split(),
+             "fi": "että mutta hänen kuitenkin joka olivat myös kanssa jälkeen sitten".split()}
+    langs = ["en", "de"] * 20 + ["fi"] * 3
+    docs = spark.createDataFrame([(i, k, " ".join(rng.choices(words[k], k=60)), "s") for i, k in enumerate(langs)]
+                                 + [(99, None, "12 34", "s")], "doc_id long, lang string, text string, source string")
+    kept = lambda d: sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, d, "").collect())
+    assert kept(docs) == list(range(40))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == list(range(43))
+
+
 def test_attention_finds_the_bad_passage_and_gradients_are_right():
     rng = np.random.default_rng(0)
     good = lambda: " ".join(rng.choice(["stone", "river", "light", "winter"], 200))
