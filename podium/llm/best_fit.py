@@ -1,6 +1,6 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
-No sequence holds two documents of one source, or two copies of one text. Open
+No sequence holds two documents of one source, or two near-copies of a text. Open
 bins are ordered by the room left and carry bitmaps of their sources and
 clusters of copies. A document goes to the fullest bin that still has room and
 shares no bit with it: the search moves on to the next larger room until a bin
@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.near_texts import near_clusters
+
 
 class OpenBins:
     """Bins by the room left, then by the bitmap of what they hold."""
@@ -73,21 +75,24 @@ def pack(docs: DataFrame, capacity: int = 1024, shard_documents: int = 4000) ->
     longer text fills whole bins, and its rest is packed like a short text. A
     text without words, null included, needs no bin and has a row without one.
     Null sources count as one source. Repeated rows are packed each for itself,
-    as copies of one text.
+    as copies of one text. Texts that share four fifths of their five-word
+    shingles are copies too.
     """
     shards = max(1, -(-docs.count() // shard_documents))
     words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"),
-                        F.xxhash64("text").alias("cluster"), words.cast("long").alias("size"))
+                        F.xxhash64("text").alias("text_key"), words.cast("long").alias("size"))
     # Rows of one id are copies or clashes; the text's hash keeps many of them from meeting in one shard.
-    shard = F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(shards))
+    clustered = (sizes.withColumn("shard", shard).join(near_clusters(docs), "text_key", "left")
+                 .select("shard", "doc_id", "source", F.coalesce("label", "text_key").alias("cluster"), "size"))
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         empty = group.loc[group["size"] == 0, ["doc_id"]].assign(start=0, size=0, bin=-1)
         packed = pd.concat([pack_shard(group[group["size"] > 0], capacity), empty]).astype({"bin": "int64"})
         return packed.assign(shard=key[0])[["shard", "bin", "doc_id", "start", "size"]]
 
-    return (sizes.withColumn("shard", shard).groupBy("shard")
+    return (clustered.groupBy("shard")
             .applyInPandas(run, "shard long, bin long, doc_id long, start long, size long")
             .select(F.when(F.col("bin") >= 0, F.shiftleft("shard", 32) + F.col("bin")).alias("bin_id"),
                     "doc_id", "start", F.col("size").alias("n_words")))

@@ -119,6 +119,15 @@ def test_packing_places_every_word_once_without_conflicts(spark):
         assert len({rows[p.doc_id][2] for p in pieces}) == len(pieces) == len({rows[p.doc_id][1] for p in pieces})
 
 
+def test_near_copies_do_not_share_a_sequence(spark):
+    rng = random.Random(9)
+    texts = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(40)]
+    rows = [(2 * i + j, " ".join(t[:59 + (1 - j)]) + "x" * j, f"s{2 * i + j}") for i, t in enumerate(texts) for j in (0, 1)]
+    found = best_fit.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=2400).collect()
+    bins = {r.doc_id: r.bin_id for r in found}
+    assert all(bins[2 * i] != bins[2 * i + 1] for i in range(40)) and len(set(bins.values())) == 2
+
+
 def test_block_search_is_exact_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(v) for v in rng.integers(-3, 4, 8) / 256] for _ in range(1500)]
