@@ -15,9 +15,9 @@ from podium.session import new_job_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are likely of low quality. Doubtful ones stay."""
+    """Drop documents that the classifier takes for low quality."""
     model = passage_quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.where(passage_quality.quality_score(model) >= 0.3)
+    return docs.where(passage_quality.quality_score(model) >= 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -98,6 +98,13 @@ def test_attention_finds_the_bad_passage_and_gradients_are_right():
         flat[at] = before
 
 
+def test_documents_that_the_classifier_rejects_go(spark, sf001, monkeypatch):
+    monkeypatch.setattr(passage_quality, "fit_quality", lambda docs, labels: None)
+    monkeypatch.setattr(passage_quality, "quality_score", lambda model: F.col("score"))
+    docs = spark.createDataFrame([(0.2,), (0.4,), (0.5,), (0.9,)], "score double")
+    assert [r.score for r in corpus_pipeline.keep_good_texts(spark, docs, sf001).collect()] == [0.5, 0.9]
+
+
 def test_packing_places_every_word_once_without_conflicts(spark):
     rng = random.Random(2)
     rows = [(i, "copy of a text" if i % 3 == 0 else "w " * rng.randrange(1, 90), f"s{rng.choice([0, 0, 0, *range(9)])}")
