@@ -16,6 +16,8 @@ from podium.llm import (
     passage_quality,
     repeated_passages,
     simhash_groups,
+    suffix_ranks,
+    token_links,
     token_table,
     weighted_minhash,
     word_bpe,
@@ -122,3 +124,17 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth vector."""
     return block_search.nearest(read_table(spark, folder, "embeddings"), every=50, k=5)
+
+
+def document_aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model line up in every document."""
+    pieces = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return token_links.align_tokens(read_table(spark, folder, "documents"),
+                                    tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir), pieces)
+
+
+def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document in strings of 200 that also begin elsewhere, and a digest of the rest."""
+    cut = suffix_ranks.remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                      F.sha2("repeats.kept", 256).alias("kept_sha256"))
