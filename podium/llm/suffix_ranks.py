@@ -8,9 +8,11 @@ once the length reaches the threshold; every position still left begins a repeat
 
 The first round needs few positions. Of all ranks inside a string of threshold
 length, the smallest stands for the string. Equal strings have it in the same
-place, so where it is unique, no string around it repeats. Equal texts are reduced
-to one before all this, and a rank that many positions of one task share leaves
-that task once.
+place, so where it is unique, no string around it repeats; and where all bytes
+around it are equal too, every string there repeats. What lies between, mostly
+the ends of repeats, goes on to the next round. Equal texts are reduced to one
+before all this, and a rank that many positions of one task share leaves that
+task once.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ _ODD = 0x9E3779B97F4A7C15
 # Positions ranked at once, and the longest prefix that the first round may rank.
 _CHUNK, _FIRST_LENGTH = 1 << 20, 128
 _KEY = ["key", "key2"]
-_POSITIONS = "rank long, key long, key2 long, start int"
+# A run of positions travels as one number: its start, its length, and these marks.
+_REPEATED, _OPEN, _COUNT_BITS = 1, 2, 22
 
 
 @lru_cache(maxsize=1)
@@ -45,12 +48,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name for the `length` bytes from each position on; equal bytes have equal names."""
-    power, inverse = _powers(1 << max(21, len(data).bit_length()))
-    sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:len(data)])]
-    n = max(len(data) - length + 1, 0)
-    return _mixed((sums[length:length + n] - sums[:n]) * inverse[:n])
+class Names:
+    """64-bit names for strings of bytes; equal strings have equal names."""
+
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = _powers(1 << max(21, len(data).bit_length()))
+        self.sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:len(data)])]
+
+    def ranks(self, length: int) -> np.ndarray:
+        """Names of the `length` bytes from each position on."""
+        n = max(len(self.sums) - length, 0)
+        return _mixed((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
 def doubled(rank: np.ndarray, step: int) -> np.ndarray:
@@ -91,81 +102,119 @@ class Texts:
         for offset in range(0, len(self.data) - length + 1, _CHUNK):
             yield offset, self.data[offset:offset + _CHUNK + length - 1]
 
-    def rows(self, rank: np.ndarray, at: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-        """Ranks with their positions. The texts must hold every one."""
+    def locate(self, at: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Places within their texts, and the keys of these."""
         text = np.searchsorted(self.first, at, "right") - 1
-        columns = {"rank": rank.view(np.int64), "key": self.keys[text], "key2": self.keys2[text],
-                   "start": (at - self.first[text]).astype(np.int32), **more}
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns.values())), names=list(columns))
+        return at - self.first[text], {"key": self.keys[text], "key2": self.keys2[text]}
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns.values())), names=list(columns))
 
 
 def first_ranks(texts: Texts, first: int, length: int) -> Iterator[pa.RecordBatch]:
-    """The smallest rank by `first` bytes inside each string of `length`, one row per run of strings that share it."""
+    """The smallest rank by `first` bytes inside each string of `length`: a row per run of strings that share it.
+
+    `around` names all bytes of the run's strings.
+    """
     for offset, part in texts.pieces(length):
-        rank = ranks(part, first)
+        names = Names(part)
+        rank = names.ranks(first)
         least = smallest_places(rank, length - first + 1)
         at = np.arange(len(least)) + offset
         end = texts.first[np.searchsorted(texts.first, at, "right")]
         inside = np.flatnonzero(at + length <= end)
-        # A run ends where another place holds the smallest rank. No run leaves a text: it would need a string across its end.
+        # A run ends where another place holds the smallest rank, or with its text.
         head = np.flatnonzero((np.diff(least[inside], prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
-        count = np.diff(np.r_[head, len(inside)]).astype(np.int32)
-        yield texts.rows(rank[least[inside[head]]], at[inside[head]], count=count)
+        count, begin = np.diff(np.r_[head, len(inside)]), inside[head]
+        start, keys = texts.locate(at[begin])
+        yield _batch(rank=rank[least[begin]].view(np.int64), around=names.spans(begin, begin + count - 1 + length).view(np.int64),
+                     run=(start << _COUNT_BITS | count) << 2, **keys)
+
 
+def next_ranks(texts: Texts, starts: np.ndarray, known: np.ndarray, before: int, now: int) -> Iterator[pa.RecordBatch]:
+    """Ranks by `now` bytes at the given positions.
 
-def next_ranks(texts: Texts, starts: np.ndarray, before: int, now: int) -> Iterator[pa.RecordBatch]:
-    """Ranks by `now` bytes at the given positions. One that repeats here is sent once, with -1 for its position."""
+    A position is -1 where no answer is needed: the string is `known` to repeat, or does so here and is sent once.
+    """
     for offset, part in texts.pieces(now):
-        here = starts[np.searchsorted(starts, offset):np.searchsorted(starts, offset + _CHUNK)]
-        if len(here):
-            rank, one, n = np.unique(doubled(ranks(part, before), now - before)[here - offset], return_index=True, return_counts=True)
+        here = slice(*np.searchsorted(starts, [offset, offset + _CHUNK]))
+        if here.start < here.stop:
+            rank = doubled(Names(part).ranks(before), now - before)[starts[here] - offset]
+            rank, one, n = np.unique(rank, return_index=True, return_counts=True)
             order = np.argsort(one)
-            rows = texts.rows(rank[order], here[one[order]])
-            start = np.where(n[order] > 1, np.int32(-1), rows.column(3).to_numpy())
-            yield rows.set_column(3, "start", pa.array(start))
+            one, n = one[order], n[order]
+            start, keys = texts.locate(starts[here][one])
+            yield _batch(rank=rank[order].view(np.int64), start=np.where((n > 1) | known[here][one], -1, start).astype(np.int32), **keys)
 
 
-def candidates(runs: pa.Array, unique: pa.Array, first: np.ndarray) -> np.ndarray:
-    """Positions in the runs of each text that aren't known to be unique, as places in all texts side by side."""
-    def places(lists: pa.Array, start: np.ndarray) -> np.ndarray:
-        return start + np.repeat(first, lists.value_lengths().fill_null(0).to_numpy())
+def positions(runs: pa.Array, unique: pa.Array, first: np.ndarray, marks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the runs with one of `marks` that aren't known to be unique, and whether each is known to repeat.
 
-    rows = runs.flatten()
-    start, count = places(runs, rows.field("start").to_numpy().astype(np.int64)), rows.field("count").to_numpy().astype(np.int64)
+    Positions count over all texts side by side, which begin at `first`.
+    """
+    lengths = lambda lists: lists.value_lengths().fill_null(0).to_numpy()
+    run = runs.flatten().to_numpy()
+    start, count = (run >> 2 + _COUNT_BITS) + np.repeat(first, lengths(runs)), (run >> 2) % (1 << _COUNT_BITS)
     order = np.argsort(start)
-    start, count = start[order], count[order]
-    found = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
-    gone = places(unique, unique.flatten().to_numpy())
-    return found[~np.isin(found, gone, assume_unique=True)] if len(gone) else found
+    order = order[run[order] & marks > 0]
+    start, count, known = start[order], count[order], run[order] & _REPEATED > 0
+    found, known = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count), np.repeat(known, count)
+    gone = unique.flatten().to_numpy() + np.repeat(first, lengths(unique))
+    stays = ~np.isin(found, gone, assume_unique=True) if len(gone) else slice(None)
+    return found[stays], known[stays]
 
 
-def by_neighbours(batches: Iterator[pa.RecordBatch], shared: bool) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by rank, those that share it with a neighbour, or those that don't."""
-    def pick(batch: pa.RecordBatch, before: int | None, after: int | None) -> pa.RecordBatch:
-        rank = batch.column(0).to_numpy()
-        same = np.r_[before == rank[0], rank[1:] == rank[:-1], rank[-1] == after]
-        return batch.filter(pa.array((same[1:] | same[:-1]) == shared))
+def with_neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Batches of sorted rows, with where each row equals the one before it in the first column, the first two, and so on.
 
+    Each array has one entry more, for the row after the batch.
+    """
+    def compare(batch: pa.RecordBatch, before: list | None, after: list | None) -> list[np.ndarray]:
+        same, found = True, []
+        for i in range(depth):
+            values = batch.column(i).to_numpy()
+            same = same & np.r_[before is not None and before[i] == values[0], values[1:] == values[:-1],
+                                after is not None and after[i] == values[-1]]
+            found.append(same)
+        return found
+
+    ends = lambda batch, row: [batch.column(i)[row].as_py() for i in range(depth)]
     held, before = None, None
     for batch in batches:
         if batch.num_rows:
             if held is not None:
-                yield pick(held, before, batch.column(0)[0].as_py())
-                before = held.column(0)[-1].as_py()
+                yield held, compare(held, before, ends(batch, 0))
+                before = ends(held, -1)
             held = batch
     if held is not None:
-        yield pick(held, before, None)
+        yield held, compare(held, before, None)
+
+
+def marked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs whose rank is shared, from rows sorted by rank and surroundings.
+
+    A run repeats as a whole if its surroundings are shared too. It stays open if
+    the rank also stands in others: then it may repeat in part, or show that they do.
+    """
+    for batch, (rank, around) in with_neighbours(batches, 2):
+        other = rank & ~around
+        mark = _REPEATED * (around[1:] | around[:-1]) + _OPEN * (other[1:] | other[:-1])
+        rows = _batch(run=batch.column(2).to_numpy() | mark, key=batch.column(3), key2=batch.column(4))
+        yield rows.filter(pa.array(mark > 0))
 
 
-def _ranked(rows: DataFrame, shared: bool) -> DataFrame:
-    return (rows.repartition("rank").sortWithinPartitions("rank")
-            .mapInArrow(lambda batches: by_neighbours(batches, shared), rows.schema))
+def unique_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Positions that share their rank with no other, from rows sorted by rank."""
+    for batch, (rank,) in with_neighbours(batches, 1):
+        alone = ~(rank[1:] | rank[:-1]) & (batch.column(1).to_numpy() >= 0)
+        yield batch.select(["start", *_KEY]).filter(pa.array(alone))
 
 
 def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     """Find where strings of `length` bytes begin that occur more than once in `texts` (key, key2, text, copies), all different.
 
-    Adds `runs`, positions that may begin one, and `unique`, those among them that don't.
+    Adds `runs`, which hold all their positions, and `unique`, positions in these that don't begin one.
     """
     first, *later = _rounds(length)
     # Every step reads the same columns, so that Spark shuffles the texts once for all.
@@ -175,8 +224,9 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
         for batch in slices(batches, 4_000_000):
             yield from first_ranks(Texts(batch.column(0), batch.column(1), batch.column(2).to_pylist()), first, length)
 
-    runs = _ranked(texts.select(columns).mapInArrow(seed, f"{_POSITIONS}, count int"), shared=True)
-    found = texts.join(runs.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "count")).alias("runs")), _KEY, "left")
+    runs = (texts.select(columns).mapInArrow(seed, "rank long, around long, run long, key long, key2 long")
+            .repartition("rank").sortWithinPartitions("rank", "around").mapInArrow(marked_runs, "run long, key long, key2 long"))
+    found = texts.join(runs.groupBy(*_KEY).agg(F.collect_list("run").alias("runs")), _KEY, "left")
     single = None
     for before, now in zip([first, *later], later):
         left = _with_unique(found, single).where(F.col("runs").isNotNull()).select(*columns, "runs", "unique")
@@ -184,9 +234,10 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
         def rerank(batches: Iterator[pa.RecordBatch], before: int = before, now: int = now) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, 4_000_000):
                 some = Texts(batch.column(0), batch.column(1), batch.column(2).to_pylist())
-                yield from next_ranks(some, candidates(batch.column(4), batch.column(5), some.first[:-1]), before, now)
+                yield from next_ranks(some, *positions(batch.column(4), batch.column(5), some.first[:-1], _OPEN), before, now)
 
-        new = _ranked(left.mapInArrow(rerank, _POSITIONS), shared=False).where("start >= 0").select(*_KEY, "start")
+        new = (left.mapInArrow(rerank, "rank long, start int, key long, key2 long")
+               .repartition("rank").sortWithinPartitions("rank").mapInArrow(unique_positions, "start int, key long, key2 long"))
         single = new if single is None else single.unionByName(new)
     return _with_unique(found, single)
 
@@ -209,7 +260,7 @@ def _cutter(length: int):
             if n > 1 and len(raw) >= length:
                 rows.append((b"", len(raw), len(raw), 1))
                 continue
-            starts = candidates(runs.slice(i, 1), unique.slice(i, 1), np.zeros(1, np.int64)) if runs[i].is_valid else ()
+            starts, _ = positions(runs.slice(i, 1), unique.slice(i, 1), np.zeros(1, np.int64), _REPEATED | _OPEN) if runs[i].is_valid else ((), ())
             if not len(starts):
                 rows.append((raw, len(raw), 0, 0))
                 continue

@@ -55,11 +55,11 @@ def test_long_texts_are_ranked_in_pieces(monkeypatch):
 
     def positions():
         some = suffix_ranks.Texts(keys, keys, texts)
-        runs = [r for b in suffix_ranks.first_ranks(some, 10, 20) for r in b.to_pylist()]
+        runs = pa.concat_tables(pa.Table.from_batches([b]) for b in suffix_ranks.first_ranks(some, 10, 20)).to_pylist()
         starts = np.arange(len(some.data) - 19)
-        inside = starts + 20 <= some.first[np.searchsorted(some.first, starts, "right")]
-        sent = Counter(r["rank"] for b in suffix_ranks.next_ranks(some, starts[inside], 10, 20) for r in b.to_pylist())
-        return {(r["key"], r["start"] + i, r["rank"]) for r in runs for i in range(r["count"])}, set(sent)
+        starts = starts[starts + 20 <= some.first[np.searchsorted(some.first, starts, "right")]]
+        sent = {r["rank"] for b in suffix_ranks.next_ranks(some, starts, starts < 0, 10, 20) for r in b.to_pylist()}
+        return {(r["key"], (r["run"] >> 24) + i, r["rank"]) for r in runs for i in range((r["run"] >> 2) % (1 << 22))}, sent
 
     whole = positions()
     monkeypatch.setattr(suffix_ranks, "_CHUNK", 64)
@@ -67,9 +67,12 @@ def test_long_texts_are_ranked_in_pieces(monkeypatch):
 
 
 def test_equal_neighbours_are_seen_across_batches():
-    batches = [pa.RecordBatch.from_arrays([pa.array(b, pa.int64())], names=["rank"]) for b in ([1, 2], [2], [], [2, 3], [4, 4], [5])]
-    pick = lambda shared: [r for b in suffix_ranks.by_neighbours(iter(batches), shared) for r in b.column(0).to_pylist()]
-    assert pick(True) == [2, 2, 2, 4, 4] and pick(False) == [1, 3, 5]
+    rows = [[(1, 1), (2, 1)], [(2, 1)], [], [(2, 2), (3, 1)], [(4, 4), (4, 4)], [(5, 1)]]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*b)) or [(), ()])], names=["a", "b"]) for b in rows]
+    same = [s for _, s in suffix_ranks.with_neighbours(iter(batches), 2)]
+    assert [[list(map(bool, x)) for x in s] for s in same] == [
+        [[False, False, True], [False, False, True]], [[True, True], [True, False]],
+        [[True, False, False], [False, False, False]], [[False, True, False], [False, True, False]], [[False, False], [False, False]]]
 
 
 def test_empty_table(spark):
