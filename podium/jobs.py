@@ -8,6 +8,8 @@ what they read back). Parameters keep their documented defaults.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -388,15 +390,16 @@ def save_answer_json(spark: SparkSession, folder: str) -> DataFrame:
     return landing.save_json(spark, answer, landing.question_folder(root, 14))
 
 
-def question_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_job_dir(spark, "answers")
-    return landing.reachable_question_report(spark, _entries(spark, folder), root)
+def question_report_batch(spark: SparkSession, folder: str, questions: Iterable[int] = (17, 18, 19, 20)) -> DataFrame:
+    """Answer the chosen questions and save each; by default the four that a daily run reports."""
+    return landing.question_report(spark, _entries(spark, folder), read_noc_lookup(spark, folder),
+                                   new_job_dir(spark, "answers"), questions)
 
 
 def full_question_report(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_job_dir(spark, "answers")
-    return landing.full_question_report(spark, _entries(spark, folder),
-                                        read_noc_lookup(spark, folder), root)
+    """Answer all twenty questions and save all but the first, the entry count, which is printed to no file."""
+    coded.entry_count(_entries(spark, folder)).collect()
+    return question_report_batch(spark, folder, landing.SAVED_QUESTIONS)
 
 
 # Graphs

@@ -95,9 +95,10 @@ def sports_per_games(entries: DataFrame) -> DataFrame:
 
 def sex_athlete_ratio(entries: DataFrame) -> DataFrame:
     """Question 10 as worded: distinct male athletes per distinct female athlete."""
-    counts = editions(entries).agg(
-        F.count_distinct(F.when(F.col("sex") == "M", F.col("athlete_id"))).alias("male_count"),
-        F.count_distinct(F.when(F.col("sex") == "F", F.col("athlete_id"))).alias("female_count"))
+    # One row per athlete first: several distinct counts side by side would copy every row for each.
+    athletes = (editions(entries).where(F.col("athlete_id").isNotNull()).groupBy("athlete_id")
+                .agg(F.bool_or(F.col("sex") == "M").alias("male"), F.bool_or(F.col("sex") == "F").alias("female")))
+    counts = athletes.agg(F.count_if("male").alias("male_count"), F.count_if("female").alias("female_count"))
     return counts.withColumn(
         "ratio", F.when(F.col("female_count") > 0,
                         F.col("male_count").cast("double") / F.col("female_count")))
