@@ -13,7 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans import approximate, graphs, landing, models, athletes, cleaning, coded, medals, profiles, quality, stated
+from podium.plans import (approximate, athletes, cleaning, coded, forecast, graphs, history, landing, medals, models,
+                          profiles, quality, stated)
 from podium.session import new_job_dir
 from podium.sources import delivery
 from podium.sources.tables import (ATHLETE_ENTRIES_SCHEMA, read_athlete_entries, read_entry_lines,
@@ -397,7 +398,7 @@ def question_report_batch(spark: SparkSession, folder: str, questions: Iterable[
 
 
 def full_question_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer all twenty questions and save all but the first, the entry count, which is printed to no file."""
+    """Answer all twenty questions and save all but the first, the entry count."""
     coded.entry_count(_entries(spark, folder)).collect()
     return question_report_batch(spark, folder, landing.SAVED_QUESTIONS)
 
@@ -432,53 +433,107 @@ def body_measure_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return models.impute_body_measures(_entries(spark, folder))
 
 
-# Streams, drained over the tables as they stand
+# Histories and registers
 
 
-def streaming_entry_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    job = new_job_dir(spark, "stream-ingest")
+def entry_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each entry, landed or delivered, with its time span."""
+    job = new_job_dir(spark, "history")
+    versions = history.entry_versions(_entries(spark, folder), delivery.typed_entries(_classified(spark, folder, job)))
+    return history.write_entry_history(spark, versions, f"{job}/history")
+
+
+def event_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    return history.event_lineage(_entries(spark, folder), read_table(spark, folder, "event_programme"))
+
+
+def medal_forecast_by_noc(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.medal_forecast_by_noc(_entries(spark, folder))
+
+
+def official_medal_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the delivered corrections, then save each edition's standings as JSON lines."""
+    job = new_job_dir(spark, "standings")
+    merged = landing.upsert_entries(_entries(spark, folder), delivery.typed_entries(_classified(spark, folder, job)))
+    return landing.save_json(spark, medals.official_standings(merged, read_noc_lookup(spark, folder)), f"{job}/standings")
+
+
+def repair_shifted_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.repair_shifted(_entries(spark, folder))
+
+
+def person_register(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.person_register(_entries(spark, folder))
+
+
+def debut_cohort_return(spark: SparkSession, folder: str) -> DataFrame:
+    return history.debut_cohort_return(_entries(spark, folder))
+
+
+# Streams, drained over the tables as they stand. A stream keeps its tables and its
+# progress in the folder `state`; a later run with that folder takes up new files only.
+
+
+def streaming_entry_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    job = state or new_job_dir(spark, "stream-ingest")
     lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
     streams.run_until_caught_up(streams.start_entry_ingest(
         lines, f"{job}/entries", f"{job}/quarantine", f"{job}/checkpoint"))
     return streams.read_batch_table(spark, f"{job}/entries", streams.typed_entry_schema(spark))
 
 
-def streaming_medal_table(spark: SparkSession, folder: str) -> DataFrame:
-    job = new_job_dir(spark, "stream-medals")
+def streaming_medal_table(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    job = state or new_job_dir(spark, "stream-medals")
     entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))
     streams.run_until_caught_up(streams.start_medal_table(entries, f"{job}/table",
                                                           f"{job}/checkpoint"))
     return spark.read.parquet(f"{job}/table")
 
 
-def streaming_dedupe_entries(spark: SparkSession, folder: str) -> DataFrame:
-    job = new_job_dir(spark, "stream-dedupe")
+def streaming_dedupe_entries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    job = state or new_job_dir(spark, "stream-dedupe")
     entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))
     streams.run_until_caught_up(streams.start_dedupe(entries, f"{job}/clean", f"{job}/checkpoint"))
     return streams.read_batch_table(spark, f"{job}/clean", ATHLETE_ENTRIES_SCHEMA)
 
 
-def streaming_delivery_file_stats(spark: SparkSession, folder: str) -> DataFrame:
-    job = new_job_dir(spark, "stream-file-stats")
+def streaming_delivery_file_stats(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    job = state or new_job_dir(spark, "stream-file-stats")
     lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
     streams.run_until_caught_up(streams.start_file_stats(lines, f"{job}/stats",
                                                          f"{job}/checkpoint"))
     return spark.read.parquet(f"{job}/stats")
 
 
-def streaming_upsert_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    job = new_job_dir(spark, "stream-upsert")
-    base = (landing.latest_base_rows(landing.typed_landed_entries(_entries(spark, folder)))
-            .withColumn("origin", F.lit("base")))
-    landing.write_entries_table(base, f"{job}/entries")
+def _start_from_landed(spark: SparkSession, folder: str, job: str, columns: Iterable[str], table: str) -> None:
+    """Write the latest landed entry per key as the table that deliveries change, once per state folder."""
+    if not landing.is_done(spark, f"{job}/started"):
+        base = landing.latest_base_rows(landing.typed_landed_entries(_entries(spark, folder)))
+        landing.write_entries_table(base.withColumn("origin", F.lit("base")).select(*columns), f"{job}/{table}")
+        landing.set_done(spark, f"{job}/started")
+
+
+def streaming_upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    job = state or new_job_dir(spark, "stream-upsert")
+    _start_from_landed(spark, folder, job, landing.MERGED_COLUMNS, "entries")
     lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
     streams.run_until_caught_up(streams.start_upsert(
         lines, f"{job}/entries", f"{job}/quarantine", f"{job}/staging", f"{job}/checkpoint"))
     return landing.read_entries_table(spark, f"{job}/entries")
 
 
-def streaming_late_load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    job = new_job_dir(spark, "stream-late-loads")
+def streaming_medal_corrections(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Every medal that a delivery awards, withdraws or changes for an entry already known."""
+    job = state or new_job_dir(spark, "stream-medal-corrections")
+    _start_from_landed(spark, folder, job, (*landing.ENTRY_KEY, "medal"), "known")
+    lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
+    streams.run_until_caught_up(streams.start_medal_corrections(
+        lines, f"{job}/known", f"{job}/corrections", f"{job}/staging", f"{job}/checkpoint"))
+    return streams.read_batch_table(spark, f"{job}/corrections", streams.MEDAL_CORRECTIONS_SCHEMA)
+
+
+def streaming_late_load_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    job = state or new_job_dir(spark, "stream-late-loads")
     entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))
     streams.run_until_caught_up(streams.start_late_load_counts(entries, f"{job}/counts",
                                                                f"{job}/checkpoint"))

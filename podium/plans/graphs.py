@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from podium.functions.columns import is_edition, is_medal, medal_strength
+from podium.functions.columns import edition_year, is_edition, is_medal, medal_strength, small_int
 from podium.operators.components import components_with_size
 from podium.session import ensure_checkpoint_dir
 
@@ -61,6 +61,10 @@ def normalised_name(names: pd.Series) -> pd.Series:
     return names.map(_normalise)
 
 
+def _named_rows(entries: DataFrame) -> DataFrame:
+    return entries.where(is_edition() & F.col("name").isNotNull() & F.col("sex").isNotNull() & F.col("noc").isNotNull())
+
+
 def athlete_identity_resolution(entries: DataFrame) -> DataFrame:
     """Athlete ids that are one person: linked by a shared (normalised name, sex, code).
 
@@ -68,15 +72,39 @@ def athlete_identity_resolution(entries: DataFrame) -> DataFrame:
     the Python step sees each spelling once however many rows carry it.
     person_id is the smallest athlete id of the linked class.
     """
-    rows = (entries.where(is_edition() & F.col("name").isNotNull() & F.col("sex").isNotNull()
-                          & F.col("noc").isNotNull())
-            .select("athlete_id", "name", "sex", "noc").distinct())
+    rows = _named_rows(entries).select("athlete_id", "name", "sex", "noc").distinct()
     spellings = rows.select("name").distinct().withColumn("_key_name", normalised_name("name"))
     memberships = rows.join(spellings, "name").select("athlete_id", "_key_name", "sex", "noc")
     return components_with_size(memberships, "athlete_id", ["_key_name", "sex", "noc"],
                                 "person_id", "person_size")
 
 
+def person_register(entries: DataFrame) -> DataFrame:
+    """One record per person: the athlete ids merged into it, and facts to judge the merge by.
+
+    Name and sex are those on most of the person's rows, ties going to the
+    smallest. Rows are reduced to one per athlete, name, sex and code before they
+    meet the persons.
+    """
+    born = edition_year() - small_int("age")
+    facts = _named_rows(entries).groupBy("athlete_id", "name", "sex", "noc").agg(
+        F.count("*").alias("rows"), F.count_if(is_medal()).alias("medals"),
+        F.min(edition_year()).alias("first"), F.max(edition_year()).alias("last"),
+        F.min(born).alias("born_from"), F.max(born).alias("born_to"))
+    rows = facts.join(athlete_identity_resolution(entries).select("athlete_id", "person_id"), "athlete_id")
+
+    def most_frequent(column: str) -> DataFrame:
+        counts = rows.groupBy("person_id", column).agg(F.sum("rows").alias("rows"))
+        return counts.groupBy("person_id").agg(F.min(F.struct(-F.col("rows"), column)).getField(column).alias(column))
+
+    record = rows.groupBy("person_id").agg(
+        F.sort_array(F.collect_set("athlete_id")).alias("athlete_ids"), F.sort_array(F.collect_set("noc")).alias("nocs"),
+        F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+        F.min("born_from").alias("born_from"), F.max("born_to").alias("born_to"), F.sum("medals").alias("medal_count"))
+    return record.join(most_frequent("name"), "person_id").join(most_frequent("sex"), "person_id").select(
+        "person_id", "athlete_ids", "name", "sex", "nocs", "first_year", "last_year", "born_from", "born_to", "medal_count")
+
+
 def rivalry_rank(entries: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
                  check_every: int = 6,
                  rounds_per_job: int = 2) -> DataFrame:

@@ -180,6 +180,19 @@ def medal_share_by_games(entries: DataFrame) -> DataFrame:
     return totals.withColumn("medal_share", F.col("medal_count") / edition_total)
 
 
+def official_standings(merged: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Medal standings of each edition as officials count them, from corrected entries.
+
+    A team's medal counts once, however many athletes hold it. Codes rank by gold,
+    then silver, then bronze, and share a rank if all three are equal.
+    """
+    won = merged.where(F.col("medal").isNotNull() & F.col("noc").isNotNull()).select("games", "event", "noc", "medal").distinct()
+    regions = lookup.groupBy("noc").agg(F.min("region").alias("region"))
+    order = Window.partitionBy("games").orderBy(*map(F.desc, COLOUR_COUNT_COLUMNS))
+    return (won.groupBy("games", "noc").agg(*colour_counts()).join(regions, "noc", "left")
+            .select("games", "noc", "region", *COLOUR_COUNT_COLUMNS, F.rank().over(order).alias("rank")))
+
+
 VALID_GAMES_SQL = "regexp_full_match(games, '[0-9]{4} (Summer|Winter)')"
 
 _COUNTS_SQL = """

@@ -47,11 +47,17 @@ EDITION_HOSTS_SCHEMA = T.StructType([
     T.StructField("host_noc", T.StringType()),
 ])
 
+EVENT_PROGRAMME_SCHEMA = T.StructType([
+    T.StructField("programme_id", T.LongType()),
+    *(T.StructField(c, T.StringType()) for c in ("games", "sport", "category", "discipline", "event_name")),
+])
+
 SCHEMAS = {
     "athlete_entries": ATHLETE_ENTRIES_SCHEMA,
     "noc_lookup": NOC_LOOKUP_SCHEMA,
     "entry_lines": ENTRY_LINES_SCHEMA,
     "edition_hosts": EDITION_HOSTS_SCHEMA,
+    "event_programme": EVENT_PROGRAMME_SCHEMA,
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("athlete_entries", "noc_lookup", "entry_lines")
+TABLES = ("athlete_entries", "noc_lookup", "entry_lines", "event_programme")
 
 
 def data_dir(scale: str) -> str:

@@ -1,5 +1,7 @@
 """The command-line entry point runs a job and writes its answer."""
 
+import pytest
+
 from podium.__main__ import available_jobs, main
 from podium.plans import coded
 from podium.sources.tables import read_athlete_entries
@@ -28,3 +30,11 @@ def test_sizing_scales_shuffle_partitions_with_what_is_shuffled():
     answers = sizing_conf(100 * 1024 ** 4)
     assert int(answers["spark.sql.shuffle.partitions"]) == 1024 ** 4 // PARTITION_BYTES
     assert big["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
+
+
+def test_options_reach_the_job(spark, sf001, tmp_path):
+    out = str(tmp_path / "manifest")
+    assert main(["question_report_batch", sf001, out, "--questions", "14", "18"]) == 0
+    assert {r.question for r in spark.read.parquet(out).collect()} == {14, 18}
+    with pytest.raises(SystemExit):
+        main(["medal_table", sf001, out, "--state", str(tmp_path)])

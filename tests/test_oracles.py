@@ -5,7 +5,7 @@ import os
 import pytest
 
 from podium import jobs
-from podium.plans import cleaning, coded, stated
+from podium.plans import cleaning, coded, history, stated
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -49,6 +49,9 @@ CASES = [
     (jobs.games_colour_leaders, stated.GAMES_COLOUR_LEADERS_SQL),
     (jobs.games_overall_leaders, stated.GAMES_OVERALL_LEADERS_SQL),
     (jobs.no_gold_any_medal, stated.NO_GOLD_ANY_MEDAL_SQL),
+    (jobs.event_lineage, history.EVENT_LINEAGE_SQL),
+    (jobs.debut_cohort_return, history.DEBUT_COHORT_RETURN_SQL),
+    (jobs.repair_shifted_entries, cleaning.REPAIR_SHIFTED_SQL),
     (jobs.noc_best_sport, stated.NOC_BEST_SPORT_SQL),
 ]
 
