@@ -135,6 +135,6 @@ def document_aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str
 
 def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document in strings of 200 that also begin elsewhere, and a digest of the rest."""
-    cut = suffix_ranks.remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), length=200)
-    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
-                      F.sha2("repeats.kept", 256).alias("kept_sha256"))
+    cut = suffix_ranks.remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), length=200,
+                                             finish=lambda kept: F.sha2(kept, 256))
+    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.col("repeats.kept").alias("kept_sha256"))

@@ -17,12 +17,12 @@ task once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,8 +128,25 @@ def first_ranks(texts: Texts, first: int, length: int) -> Iterator[pa.RecordBatc
         head = np.flatnonzero((np.diff(least[inside], prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
         count, begin = np.diff(np.r_[head, len(inside)]), inside[head]
         start, keys = texts.locate(at[begin])
-        yield _batch(rank=rank[least[begin]].view(np.int64), around=names.spans(begin, begin + count - 1 + length).view(np.int64),
-                     run=(start << _COUNT_BITS | count) << 2, **keys)
+        around = names.spans(begin, begin + count - 1 + length)
+        sent, marks = _settled(rank[least[begin]], around, at[begin])
+        yield _batch(rank=sent.view(np.int64), around=around.view(np.int64), run=(start << _COUNT_BITS | count) << 2 | marks, **keys)
+
+
+def _settled(rank: np.ndarray, around: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks for runs whose rank repeats among these, and ranks to deal them by.
+
+    Only the first run of a rank goes where runs of other tasks meet it. The others are
+    marked here and dealt at random, so that a very common rank doesn't fill one task.
+    """
+    def groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, one, group, n = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+        return n[group] > 1, np.isin(np.arange(len(values)), one, assume_unique=True)
+
+    shared, leads = groups(rank)
+    whole, first = groups(_mixed(rank * np.uint64(_ODD) + around))
+    scattered = _mixed(around + at.astype(np.uint64) * np.uint64(_ODD))
+    return np.where(shared & ~leads, scattered, rank), _REPEATED * whole + _OPEN * (shared & (leads | first))
 
 
 def next_ranks(texts: Texts, starts: np.ndarray, known: np.ndarray, before: int, now: int) -> Iterator[pa.RecordBatch]:
@@ -199,9 +216,8 @@ def marked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch, (rank, around) in with_neighbours(batches, 2):
         other = rank & ~around
-        mark = _REPEATED * (around[1:] | around[:-1]) + _OPEN * (other[1:] | other[:-1])
-        rows = _batch(run=batch.column(2).to_numpy() | mark, key=batch.column(3), key2=batch.column(4))
-        yield rows.filter(pa.array(mark > 0))
+        run = batch.column(2).to_numpy() | _REPEATED * (around[1:] | around[:-1]) | _OPEN * (other[1:] | other[:-1])
+        yield _batch(run=run, key=batch.column(3), key2=batch.column(4)).filter(pa.array(run & (_REPEATED | _OPEN) > 0))
 
 
 def unique_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,7 +292,8 @@ def _cutter(length: int):
     return cut
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, text_column: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, text_column: str = "text",
+                          finish: Callable[[Column], Column] = lambda kept: kept) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also begins anywhere else.
 
     Texts count as UTF-8; a string may lie in one document twice, also
@@ -286,10 +303,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, text_column: str =
     (before), n_removed and n_spans, the number of removed runs. A null text counts as
     empty. Rows that repeat a text are copies of each other. Other columns stay,
     except one named `repeats`.
+
+    `finish` is applied to `kept` once per distinct text, before results return to
+    the rows, so that a caller who needs a digest doesn't move the bytes.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_column, "repeats")]
     keyed = docs.select(F.struct(*others).alias("row"), text.alias("text"), F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("key2"))
     texts = keyed.groupBy(*_KEY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    found = repeated_positions(texts, length).select(*_KEY, _cutter(length)("text", "copies", "runs", "unique").alias("repeats"))
+    cut = repeated_positions(texts, length).select(*_KEY, _cutter(length)("text", "copies", "runs", "unique").alias("cut"))
+    found = cut.select(*_KEY, F.struct(finish(F.col("cut.kept")).alias("kept"), "cut.n_bytes", "cut.n_removed", "cut.n_spans").alias("repeats"))
     return keyed.select("row", *_KEY).join(found, _KEY).select("row.*", "repeats")

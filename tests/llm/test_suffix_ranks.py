@@ -59,11 +59,11 @@ def test_long_texts_are_ranked_in_pieces(monkeypatch):
         starts = np.arange(len(some.data) - 19)
         starts = starts[starts + 20 <= some.first[np.searchsorted(some.first, starts, "right")]]
         sent = {r["rank"] for b in suffix_ranks.next_ranks(some, starts, starts < 0, 10, 20) for r in b.to_pylist()}
-        return {(r["key"], (r["run"] >> 24) + i, r["rank"]) for r in runs for i in range((r["run"] >> 2) % (1 << 22))}, sent
+        return Counter((r["key"], (r["run"] >> 24) + i) for r in runs for i in range((r["run"] >> 2) % (1 << 22))), sent
 
     whole = positions()
     monkeypatch.setattr(suffix_ranks, "_CHUNK", 64)
-    assert positions() == whole
+    assert positions() == whole and set(whole[0].values()) == {1}
 
 
 def test_equal_neighbours_are_seen_across_batches():
@@ -75,5 +75,16 @@ def test_equal_neighbours_are_seen_across_batches():
         [[True, False, False], [False, False, False]], [[False, True, False], [False, True, False]], [[False, False], [False, False]]]
 
 
+def test_a_common_rank_is_dealt_to_many_tasks():
+    passage = "".join(random.Random(1).choices("abcdefghij", k=25))
+    texts = [f"{i:020d}{passage}{i * 7:020d}" for i in range(500)]
+    keys = pa.array(range(500), pa.int64())
+    batch = next(suffix_ranks.first_ranks(suffix_ranks.Texts(keys, keys, texts), 10, 20))
+    counts = Counter(batch.column("rank").to_pylist())
+    assert max(counts.values()) == 1
+    marks = np.array(batch.column("run").to_pylist()) & 3
+    assert (marks > 0).sum() >= 1000
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
