@@ -21,6 +21,14 @@ from pyspark.sql import functions as F
 from podium.session import ensure_checkpoint_dir
 
 BLOCK_ROWS = 512
+# Below any score.
+_NONE = np.iinfo(np.int64).min
+
+
+def exact_type(*vectors: np.ndarray) -> type:
+    """The fastest type in which inner products of whole-number rows are exact."""
+    largest = [int(np.abs(v).max(initial=0)) for v in vectors]
+    return np.float64 if largest[0] * largest[1] * vectors[0].shape[1] < 2**53 else np.int64
 
 
 def best_in_blocks(queries: np.ndarray, own: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
@@ -33,21 +41,21 @@ def best_in_blocks(queries: np.ndarray, own: np.ndarray, blocks: list[tuple[np.n
     high, low = (np.array([f(v, axis=0) for *_, v in blocks]) for f in (np.max, np.min))
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
     order = np.argsort(-bounds, axis=1, kind="stable")
-    scores = [np.empty(0) for _ in queries]
+    scores = [np.empty(0, queries.dtype) for _ in queries]
     ids = [np.empty(0, np.int64) for _ in queries]
     active = np.arange(len(queries))
     for turn in range(len(blocks)):
         block = order[active, turn]
-        worst = np.array([scores[q][k - 1] if len(scores[q]) >= k else -np.inf for q in active])
+        worst = np.array([scores[q][k - 1] if len(scores[q]) >= k else _NONE for q in active], queries.dtype)
         going = bounds[active, block] >= worst
         active, block = active[going], block[going]
         for b in np.unique(block):
             keys, block_ids, vectors = blocks[b]
             asking = active[block == b]
             for q, found in zip(asking, queries[asking] @ vectors.T):
-                found = np.where(keys == own[q], -np.inf, found)
-                top = found >= (np.partition(found, -k)[-k] if len(found) > k else -np.inf)
-                top &= found > -np.inf
+                found = np.where(keys == own[q], queries.dtype.type(_NONE), found)
+                top = found >= (np.partition(found, -k)[-k] if len(found) > k else _NONE)
+                top &= found > _NONE
                 both, names = np.r_[scores[q], found[top]], np.r_[ids[q], block_ids[top]]
                 best = np.lexsort((names, -both))[:k]
                 scores[q], ids[q] = both[best], names[best]
@@ -59,7 +67,7 @@ def nearest(vectors: DataFrame, every: int, k: int, scale: int = 256, id_column:
     """The `k` rows with the highest inner product for each row whose id is divisible by `every`.
 
     Returns query_id, rank (from 1), vec_id and score. Components x count as
-    floor(scale * x), and sums must stay below 2^53. A query doesn't find its own
+    floor(scale * x), and scores must fit 64 bits. A query doesn't find its own
     row, but finds others that repeat its id. Rows without an id take no part,
     nor do vectors that are null or hold null or non-finite components.
     """
@@ -74,7 +82,7 @@ def nearest(vectors: DataFrame, every: int, k: int, scale: int = 256, id_column:
                 part = batch.slice(start, BLOCK_ROWS)
                 values = np.floor(part.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([part.column(0).to_numpy().tobytes()]), pa.array([values.astype(np.int32).tobytes()])],
+                    [pa.array([block]), pa.array([part.column(0).to_numpy().tobytes()]), pa.array([values.astype(np.int64).tobytes()])],
                     names=["block", "ids", "vectors"])
                 block += 1
 
@@ -92,7 +100,7 @@ def nearest(vectors: DataFrame, every: int, k: int, scale: int = 256, id_column:
             for block, ids, values in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.frombuffer(ids, np.int64)
                 asks = np.flatnonzero(ids % every == 0)
-                chosen = np.frombuffer(values, np.int32).reshape(len(ids), -1)[asks]
+                chosen = np.frombuffer(values, np.int64).reshape(len(ids), -1)[asks]
                 if len(asks):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([block]), pa.array([asks.tobytes()]), pa.array([ids[asks].tobytes()]), pa.array([chosen.tobytes()])],
@@ -109,10 +117,12 @@ def nearest(vectors: DataFrame, every: int, k: int, scale: int = 256, id_column:
         table = []
         for block, ids, values in zip(group["block"], group["ids"], group["vectors"]):
             ids = np.frombuffer(ids, np.int64)
-            table.append((row_key(block, np.arange(len(ids))), ids, np.frombuffer(values, np.int32).reshape(len(ids), -1).astype(np.float64)))
+            table.append((row_key(block, np.arange(len(ids))), ids, np.frombuffer(values, np.int64).reshape(len(ids), -1)))
         own = np.concatenate([row_key(b, np.frombuffer(r, np.int64)) for b, r in zip(asks["block"], asks["rows"])])
         query_ids = np.frombuffer(b"".join(asks["ids"]), np.int64)
-        queries = np.frombuffer(b"".join(asks["vectors"]), np.int32).reshape(len(own), -1).astype(np.float64)
+        queries = np.frombuffer(b"".join(asks["vectors"]), np.int64).reshape(len(own), -1)
+        kind = exact_type(queries, np.concatenate([v for *_, v in table]))
+        queries, table = queries.astype(kind), [(keys, ids, v.astype(kind)) for keys, ids, v in table]
         found = [pd.DataFrame({"query_row": own[q], "query_id": query_ids[q], "vec_id": ids, "score": scores.astype(np.int64)})
                  for q, scores, ids in best_in_blocks(queries, own, table, k)]
         return pd.concat(found)[names]

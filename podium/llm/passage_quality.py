@@ -89,11 +89,14 @@ class PassageModel:
 
 def fit(examples: list[tuple[str, int]], width: int = 16, epochs: int = 20, batch: int = 64,
         rate: float = 0.005, seed: int = 7) -> PassageModel:
-    """Learn from (text, label) examples with Adam. The same examples give the same model."""
+    """Learn from (text, label) examples with Adam. The same examples give the same model.
+
+    Examples of one label, or none, teach nothing: the model then scores every text 0.5.
+    """
     rng = np.random.default_rng(seed)
     model = PassageModel.start(rng, width)
-    if not examples:
-        return model
+    if len({label for _, label in examples}) < 2:
+        return PassageModel(**{k: np.zeros_like(v) for k, v in vars(model).items()})
     # A few texts at a time: encoding takes many times a text's size.
     parts = [encode_passages([t for t, _ in examples[i:i + 100]]) for i in range(0, len(examples), 100)]
     before = np.cumsum([0, *(len(x) for x, _ in parts)])
@@ -125,7 +128,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, m
 
     `docs` has doc_id and text, `labels` has doc_id and quality (0 or 1; others
     are left out). The sample is bounded: at most `max_documents`, chosen by a
-    hash of the id, and only texts of up to `max_chars` characters.
+    hash of the id, and only texts of up to `max_chars` characters. If it doesn't
+    hold both labels, every text scores 0.5, which counts as good.
     """
     known = (labels.where(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
@@ -143,7 +147,8 @@ def quality_score(model: PassageModel, text_column: str = "text") -> Column:
         values, scores, at = texts.to_pylist(), [], 0
         while at < len(values):
             end, size = at, 0
-            while end < len(values) and (end == at or size < 1_000_000):
+            # Encoding takes some kilobytes per passage, so short texts count too.
+            while end < len(values) and (end == at or size < 500_000 and end - at < 500):
                 size += len(values[end])
                 end += 1
             scores.append(model.score(values[at:end]))

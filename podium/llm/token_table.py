@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.llm.words import WordMemory, slices
+from podium.llm.words import FrequentWords, slices
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -79,7 +79,7 @@ def encoder(tokenizer_json: str, end_id: int):
             found.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
         return list(found.values())
 
-    spaced = WordMemory(word_ids)
+    spaced = FrequentWords(word_ids, limit=60_000, limit_chars=2_000_000)
 
     def encode(texts: list[str]) -> list[bytes]:
         # The strings of special tokens can stand anywhere in a text, so such texts are encoded whole.

@@ -30,6 +30,30 @@ class WordMemory(dict):
         self.update(zip(missing, self.encode(missing)))
 
 
+class FrequentWords(dict):
+    """Maps a word to its encoding, and forgets words that stay away.
+
+    When `limit` words have come, those remembered before them go, unless they
+    were looked up since. So up to twice as many are held, and the frequent ones stay.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list], limit: int, limit_chars: int):
+        super().__init__()
+        self.encode, self.limit, self.limit_chars, self.chars, self.earlier = encode, limit, limit_chars, 0, {}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode those of `words` that are not remembered; all can be looked up until the next call."""
+        if len(self) > self.limit or self.chars > self.limit_chars:
+            self.earlier = dict(self)
+            self.clear()
+            self.chars = 0
+        missing = [w for w in set(words) if w not in self]
+        self.chars += sum(map(len, missing))
+        new = [w for w in missing if w not in self.earlier]
+        self.update((w, self.earlier[w]) for w in missing if w in self.earlier)
+        self.update(zip(new, self.encode(new)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], limit_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows of about `limit_bytes`; a longer row stands alone."""
     for batch in batches:

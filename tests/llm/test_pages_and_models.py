@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -135,15 +136,34 @@ def test_near_copies_do_not_share_a_sequence(spark):
     assert all(bins[2 * i] != bins[2 * i + 1] for i in range(40)) and len(set(bins.values())) == 2
 
 
-def test_block_search_is_exact_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("size", [0.0, 1e7])
+def test_block_search_is_exact_with_ties_and_odd_vectors(spark, size):
     rng = np.random.default_rng(4)
-    vectors = [[float(v) for v in rng.integers(-3, 4, 8) / 256] for _ in range(1500)]
+    vectors = [[float(v) for v in rng.integers(-3, 4, 7) / 256] + [size] for _ in range(1500)]
     rows = list(enumerate(vectors)) + [(50, vectors[3]), (2000, None), (2050, [None] * 8), (2100, [float("nan")] * 8), (None, vectors[0])]
     found = block_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=50, k=5, cell_rows=400)
-    usable = [(i, np.floor(np.array(v) * 256)) for i, v in rows[:1501]]
+    usable = [(i, np.floor(np.array(v) * 256).astype(np.int64)) for i, v in rows[:1501]]
     expected = []
     for at, (i, v) in enumerate(usable):
         if i % 50 == 0:
             best = sorted((-int(v @ w), j) for other, (j, w) in enumerate(usable) if other != at)[:5]
             expected += [(i, rank, j, -s) for rank, (s, j) in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("labels", [[], [(i, 0) for i in range(50)]])
+def test_without_both_labels_no_text_is_rejected(spark, labels):
+    docs = spark.createDataFrame([(i, f"some text {i}") for i in range(50)], "doc_id long, text string")
+    model = passage_quality.fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert {r[0] for r in docs.select(passage_quality.quality_score(model)).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_pipeline_keeps_clean_documents_of_an_unlabelled_corpus(spark, tmp_path, count):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(900)]
+    rows = [(i, " ".join(rng.choices(words, k=60)), None, f"s{i % 4}", 419) for i in range(count)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted({r.doc_id for r in found}) == list(range(count)) and sum(r.n_words for r in found) == 60 * count

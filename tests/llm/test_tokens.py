@@ -8,6 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from podium.llm import token_table, word_bpe
+from podium.llm.words import FrequentWords
 from podium.session import new_job_dir
 
 TEXTS = ["", None, "Hello  world,\n\n it's 12 o'clock", "ÀÉ ΣΑΣ ß x　y\x1cz", "a<|endoftext|> b<|startoftext|>",
@@ -61,3 +62,13 @@ def test_empty_tables(spark):
     path = new_job_dir(spark, "tokens")
     token_table.write_token_table(none, _source("byte_bpe_50k.json"), path)
     assert token_table.read_token_table(spark, path).count() == 0
+
+
+def test_frequent_words_are_encoded_once():
+    asked = []
+    memory = FrequentWords(lambda words: asked.extend(words) or [w.upper() for w in words], limit=3, limit_chars=1000)
+    for i in range(50):
+        memory.learn(["often", f"once{i}", f"once{i}"])
+        assert memory["often"] == "OFTEN" and memory[f"once{i}"] == f"ONCE{i}"
+        assert len(memory) + len(memory.earlier) <= 10
+    assert asked.count("often") == 1 and len(asked) == 51
