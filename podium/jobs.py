@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.plans import (approximate, athletes, cleaning, coded, forecast, graphs, history, landing, medals, models,
-                          profiles, quality, stated)
+                          profiles, quality, schema, stated)
 from podium.session import new_job_dir
 from podium.sources import delivery
 from podium.sources.tables import (ATHLETE_ENTRIES_SCHEMA, read_athlete_entries, read_entry_lines,
@@ -466,6 +466,20 @@ def person_register(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.person_register(_entries(spark, folder))
 
 
+def programme_results_check(spark: SparkSession, folder: str) -> DataFrame:
+    return history.programme_results_check(_entries(spark, folder), read_table(spark, folder, "event_programme"))
+
+
+def form_before_games(spark: SparkSession, folder: str) -> DataFrame:
+    return history.form_before_games(_entries(spark, folder))
+
+
+def results_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the linked tables that reporting tools query, and return the results with all their attributes."""
+    tables = schema.linked_tables(_entries(spark, folder), read_noc_lookup(spark, folder))
+    return schema.flat_results(schema.write_linked_tables(spark, tables, new_job_dir(spark, "star-schema")))
+
+
 def debut_cohort_return(spark: SparkSession, folder: str) -> DataFrame:
     return history.debut_cohort_return(_entries(spark, folder))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.functions.columns import edition_season, is_edition
+from podium.functions.columns import edition_season, edition_year, is_edition, is_medal
 from podium.plans.landing import (ENTRY_KEY, PARTITION_COLUMNS, TYPED_COLUMNS, keyed, latest_per_key,
                                   typed_landed_entries, with_partitions)
 
@@ -92,6 +92,48 @@ def event_lineage(entries: DataFrame, programme: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("entries"), F.lit(0)).alias("entries")))
 
 
+def programme_results_check(entries: DataFrame, programme: DataFrame) -> DataFrame:
+    """Every event of an edition that was announced or has results, with its status, entries and athletes.
+
+    Events are matched as in `event_lineage`. Programme rows without sport, category
+    or discipline can't be matched and are left out.
+    """
+    parts = ["sport", "category", "discipline"]
+    known = F.forall(F.array(*parts), lambda c: c.isNotNull())
+    announced = (programme.where(is_edition() & known)
+                 .select("games", normalised_event(F.concat_ws(" ", *parts)).alias("event_key")).distinct().withColumn("announced", F.lit(True)))
+    held = (entries.where(is_edition() & F.col("event").isNotNull())
+            .groupBy("games", normalised_event(F.col("event")).alias("event_key"), "athlete_id").agg(F.count("*").alias("rows"))
+            .groupBy("games", "event_key").agg(F.sum("rows").alias("entries"), F.count("*").alias("athletes")))
+    status = (F.when(F.col("entries").isNull(), "announced_only").when(F.col("announced"), "both").otherwise("results_only"))
+    return announced.join(held, ["games", "event_key"], "full").select(
+        "games", "event_key", status.alias("status"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("entries", "athletes")])
+
+
+def form_before_games(entries: DataFrame) -> DataFrame:
+    """What was known of each entry before its edition, beside whether it won a medal.
+
+    Only editions of earlier years count as known. Rows are reduced to entries
+    first; running sums then go over an athlete's editions and a code's years.
+    """
+    entry = (keyed(entries).groupBy(*ENTRY_KEY).agg(F.min("noc").alias("noc"), F.bool_or(F.coalesce(is_medal(), F.lit(False))).alias("won"))
+             .withColumn("year", edition_year()))
+    before = lambda key: Window.partitionBy(key).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    athlete = before("athlete_id")
+    records = (entry.groupBy("athlete_id", "games", "year").agg(F.count_if("won").alias("medals")).select(
+        "athlete_id", "games", F.count("*").over(athlete).alias("earlier_games"),
+        F.coalesce(F.sum("medals").over(athlete), F.lit(0)).alias("earlier_medals"),
+        (F.col("year") - F.max("year").over(athlete)).alias("years_since")))
+    nation = before("noc")
+    rates = (entry.where(F.col("noc").isNotNull()).groupBy("noc", "year").agg(F.count("*").alias("n"), F.count_if("won").alias("medals"))
+             .select("noc", "year", (F.sum("medals").over(nation) / F.sum("n").over(nation)).alias("noc_rate")))
+    known = entry.join(records, ["athlete_id", "games"]).join(rates, ["noc", "year"], "left")
+    fields = known.groupBy("games", "event").agg(F.count("*").alias("size"), F.sum("earlier_medals").alias("medals"))
+    return known.join(fields, ["games", "event"]).select(
+        *ENTRY_KEY, "noc", "earlier_games", "earlier_medals", "years_since", "noc_rate", (F.col("size") - 1).alias("field_size"),
+        (F.col("medals") - F.col("earlier_medals")).alias("field_medals"), "won")
+
+
 def debut_cohort_return(entries: DataFrame) -> DataFrame:
     """For each edition's newcomers, how many compete again at every later edition of its season.
 
@@ -137,3 +179,36 @@ SELECT c.debut_games, e.games, newcomers, coalesce(returned, 0) AS returned, coa
 FROM cohorts c JOIN editions e ON e.season = c.season AND e.games > c.debut_games
 LEFT JOIN back b ON b.debut_games = c.debut_games AND b.games = e.games
 """
+
+PROGRAMME_RESULTS_CHECK_SQL = r"""
+WITH announced AS (
+    SELECT DISTINCT games, trim(regexp_replace(lower(sport || ' ' || category || ' ' || discipline), '\s+', ' ', 'g')) AS event_key
+    FROM event_programme
+    WHERE sport || category || discipline IS NOT NULL AND regexp_full_match(games, '[0-9]{4} (Summer|Winter)')),
+held AS (
+    SELECT games, trim(regexp_replace(lower(event), '\s+', ' ', 'g')) AS event_key, count(*) AS n, count(DISTINCT athlete_id) AS a
+    FROM athlete_entries WHERE event IS NOT NULL AND regexp_full_match(games, '[0-9]{4} (Summer|Winter)') GROUP BY 1, 2)
+SELECT games, event_key,
+       CASE WHEN h.n IS NULL THEN 'announced_only' WHEN p.games IS NULL THEN 'results_only' ELSE 'both' END AS status,
+       coalesce(n, 0) AS entries, coalesce(a, 0) AS athletes
+FROM announced p FULL JOIN held h USING (games, event_key)
+"""
+
+FORM_BEFORE_GAMES_SQL = """
+WITH entry AS (
+    SELECT athlete_id, games, event, min(noc) AS noc, coalesce(bool_or(medal IN ('Gold', 'Silver', 'Bronze')), false) AS won,
+           CAST(substr(games, 1, 4) AS INTEGER) AS year
+    FROM athlete_entries WHERE event IS NOT NULL AND regexp_full_match(games, '[0-9]{4} (Summer|Winter)') GROUP BY ALL),
+known AS (
+    SELECT e.athlete_id, e.games, e.event, count(DISTINCT p.games) AS earlier_games, count(*) FILTER (p.won) AS earlier_medals,
+           e.year - max(p.year) AS years_since
+    FROM entry e LEFT JOIN entry p ON p.athlete_id = e.athlete_id AND p.year < e.year GROUP BY e.athlete_id, e.games, e.event, e.year),
+years AS (SELECT DISTINCT noc, year FROM entry),
+rates AS (
+    SELECT y.noc, y.year, avg(CAST(p.won AS INTEGER)) AS noc_rate
+    FROM years y JOIN entry p ON p.noc = y.noc AND p.year < y.year GROUP BY ALL)
+SELECT athlete_id, games, event, noc, earlier_games, earlier_medals, years_since, noc_rate,
+       count(*) OVER field - 1 AS field_size, CAST(sum(earlier_medals) OVER field - earlier_medals AS BIGINT) AS field_medals, won
+FROM entry JOIN known USING (athlete_id, games, event) LEFT JOIN rates USING (noc, year)
+WINDOW field AS (PARTITION BY games, event)
+"""

@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from podium import jobs
-from podium.plans import cleaning, forecast, graphs, history, landing, medals
+from podium.plans import cleaning, forecast, graphs, history, landing, medals, schema
 from podium.sources import delivery
 from podium.sources.tables import NOC_LOOKUP_SCHEMA, read_athlete_entries, read_entry_lines
 from tests.compare import rows_of
@@ -166,3 +166,18 @@ def test_report_answers_the_chosen_questions(spark, sf001):
     assert {r.question: r.row_count for r in jobs.question_report_batch(spark, sf001, [3, 14, 9]).collect()} == {q: full[q] for q in (3, 9, 14)}
     with pytest.raises(ValueError):
         jobs.question_report_batch(spark, sf001, [1, 2])
+
+
+def test_linked_tables_hold_each_fact_once(spark, sf001):
+    df = entries(spark, {"name": "Ann", "height": "180", "medal": "Gold"}, {"name": "Bea", "event": "F", "age": "NA"}, {"name": "Ann", "event": "F", "noc": "BBB", "city": "D"},
+                 {"athlete_id": 2, "city": "D", "sport": None}, {"athlete_id": 3, "event": None})
+    lookup = spark.createDataFrame([("AAA", "NA", None)], NOC_LOOKUP_SCHEMA)
+    found = schema.flat_results(schema.linked_tables(df, lookup))
+    same = (2000, "Summer", "C", "S")
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "2000 Summer", "E", "Ann", "M", 180, None, *same, 20, "T", "AAA", "NA", "Gold"),
+        (1, "2000 Summer", "F", "Ann", "M", 180, None, *same, 20, "T", "AAA", "NA", None),
+        (2, "2000 Summer", "E", "A", "M", None, None, *same, 20, "T", "AAA", "NA", None)}
+    rows = jobs.results_star_schema(spark, sf001)
+    repaired = landing.keyed(landing.typed_landed_entries(jobs.repair_shifted_entries(spark, sf001)))
+    assert rows.count() == repaired.select(*landing.ENTRY_KEY).distinct().count()

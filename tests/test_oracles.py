@@ -50,6 +50,8 @@ CASES = [
     (jobs.games_overall_leaders, stated.GAMES_OVERALL_LEADERS_SQL),
     (jobs.no_gold_any_medal, stated.NO_GOLD_ANY_MEDAL_SQL),
     (jobs.event_lineage, history.EVENT_LINEAGE_SQL),
+    (jobs.programme_results_check, history.PROGRAMME_RESULTS_CHECK_SQL),
+    (jobs.form_before_games, history.FORM_BEFORE_GAMES_SQL),
     (jobs.debut_cohort_return, history.DEBUT_COHORT_RETURN_SQL),
     (jobs.repair_shifted_entries, cleaning.REPAIR_SHIFTED_SQL),
     (jobs.noc_best_sport, stated.NOC_BEST_SPORT_SQL),
