@@ -27,8 +27,13 @@ _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 def _triples(texts: list[str]) -> Iterator[np.ndarray]:
     """Cells of each text's byte triples that end in a letter."""
     for text in texts:
-        b = np.frombuffer(b"  " + text.lower().encode(), np.uint8).astype(np.int32)
-        yield ((b[:-2] * 961 + b[1:-1] * 31 + b[2:]) % _CELLS)[_LETTER[b[2:]]]
+        b = np.frombuffer(b"  " + text.lower().encode(), np.uint8)
+        # In place: a long text takes a few times its size.
+        cells = b[:-2] * np.int32(961)
+        cells += b[1:-1] * np.int32(31)
+        cells += b[2:]
+        cells %= _CELLS
+        yield cells[_LETTER[b[2:]]]
 
 
 @dataclass
@@ -93,7 +98,7 @@ def is_usual(model: LanguageModel, text: str, language: str) -> Column:
 
     @F.arrow_udf(T.BooleanType())
     def run(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        return pa.array([bool(t and k) and model.is_usual(t, k) for t, k in zip(texts.to_pylist(), languages.to_pylist())], pa.bool_())
+        return pa.array([bool(t and k) and model.is_usual(t, k) for t, k in ((t.as_py(), k.as_py()) for t, k in zip(texts, languages))], pa.bool_())
 
     return run(text, language)
 

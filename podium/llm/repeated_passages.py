@@ -17,7 +17,6 @@ common phrase spreads over tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -43,7 +42,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
     return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, x % 2**64, np.uint64)])
@@ -57,7 +55,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(np.r_[True, space]))
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(len(data))
     sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:len(data)])]
     hashes = _mixed((sums[ends] - sums[starts]) * inverse[starts])
     return hashes, np.searchsorted(starts, np.cumsum([0, *(len(r) + 1 for r in raw)]))
