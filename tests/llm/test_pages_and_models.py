@@ -167,3 +167,17 @@ def test_pipeline_keeps_clean_documents_of_an_unlabelled_corpus(spark, tmp_path,
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted({r.doc_id for r in found}) == list(range(count)) and sum(r.n_words for r in found) == 60 * count
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<article>Story.<div class='comments'><article class='comment-body'>I agree</article></div> End.</article>", "Story. End."),
+    ("<article>Story.</article><article class='comment-body'>I agree</article>", "Story."),
+    ("<aside><article>Teaser</article></aside><article>Story.</article>", "Story."),
+    ("<article>Story. <p class='advert'>Buy <span>this</span></p> <span class=ad>and <span>this</span> too</span>More.</article>", "Story. More."),
+    ("<article><p class='advert'>Buy<p>Story.<ul><li class=ad>Buy<li>Item</ul></article>", "Story. Item"),
+    ("<article data-title='The hidden city'>Story.</article>", "Story."),
+    ("<form action='/'><div>Menu</div><article>Story.<form>Name</form></article></form>", "Story."),
+    ("<article>Story.<div hidden>x</div><div style='color: red; display: none'>y</div><img class=ad>Rest</article>", "Story. Rest"),
+])
+def test_what_is_set_aside_stays_out(page, text):
+    assert page_text.page_text(page)[0] == text
