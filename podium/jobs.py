@@ -546,6 +546,34 @@ def streaming_medal_corrections(spark: SparkSession, folder: str, state: str | N
     return streams.read_batch_table(spark, f"{job}/corrections", streams.MEDAL_CORRECTIONS_SCHEMA)
 
 
+def streaming_answer_refresh(spark: SparkSession, folder: str, state: str | None = None,
+                             questions: Iterable[int] = (17, 18, 19, 20)) -> DataFrame:
+    """Apply what has been delivered, save the chosen answers anew, and count how far each has changed.
+
+    Answers are saved in `<state>/answers/<question>_question`. Changes are counted from
+    the entries as they stood when the state folder was new. All questions are
+    answered then, so a later run may choose others.
+    """
+    chosen = sorted(set(questions))
+    if not chosen or not set(chosen) <= set(landing.ENTRY_QUESTIONS):
+        raise ValueError(f"questions must be among {landing.ENTRY_QUESTIONS}, not {chosen}")
+    job = state or new_job_dir(spark, "stream-answers")
+
+    def answer(root: str, questions: Iterable[int]) -> None:
+        entries = landing.as_landed(landing.read_entries_table(spark, f"{job}/entries"))
+        landing.question_report(spark, entries, None, root, questions)
+
+    _start_from_landed(spark, folder, job, landing.MERGED_COLUMNS, "entries")
+    if not landing.is_done(spark, f"{job}/answered"):
+        answer(f"{job}/first-answers", landing.ENTRY_QUESTIONS)
+        landing.set_done(spark, f"{job}/answered")
+    lines = streams.line_stream(spark, table_files(folder, "entry_lines"))
+    streams.run_until_caught_up(streams.start_upsert(
+        lines, f"{job}/entries", f"{job}/quarantine", f"{job}/staging", f"{job}/checkpoint"))
+    answer(f"{job}/answers", chosen)
+    return landing.answer_changes(spark, f"{job}/first-answers", f"{job}/answers", chosen)
+
+
 def streaming_late_load_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     job = state or new_job_dir(spark, "stream-late-loads")
     entries = streams.entry_stream(spark, table_files(folder, "athlete_entries"))

@@ -8,7 +8,7 @@ import pytest
 from podium import jobs
 from podium.plans import cleaning, forecast, graphs, history, landing, medals, schema
 from podium.sources import delivery
-from podium.sources.tables import NOC_LOOKUP_SCHEMA, read_athlete_entries, read_entry_lines
+from podium.sources.tables import ENTRY_LINES_SCHEMA, NOC_LOOKUP_SCHEMA, read_athlete_entries, read_entry_lines
 from tests.compare import rows_of
 from tests.test_hand_cases import edition, entries
 
@@ -168,6 +168,45 @@ def test_report_answers_the_chosen_questions(spark, sf001):
         jobs.question_report_batch(spark, sf001, [1, 2])
 
 
+def test_answers_follow_deliveries(spark, tmp_path):
+    landed, state = str(tmp_path / "landed"), str(tmp_path / "state")
+    hockey = {"noc": "IND", "sport": "Hockey"}
+    entries(spark, {**hockey, "medal": "Gold"}, {**hockey, "athlete_id": 2, "medal": "Silver"}).write.parquet(f"{landed}/athlete_entries.parquet")
+
+    def refresh(questions, *lines):
+        # Invented delivery lines.
+        rows = [(f"f{n}", n, 1, f"{who},A,M,20,NA,NA,T,IND,{year} Summer,{year},Summer,C,{sport},E,{medal}", day(9))
+                for n, who, year, sport, medal in lines]
+        named = spark.createDataFrame(rows, "file_name string, line_id long, line_no int, line string, loaded_at timestamp")
+        named.select(ENTRY_LINES_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(f"{landed}/entry_lines.parquet")
+        return {tuple(r) for r in jobs.streaming_answer_refresh(spark, landed, state, questions).collect()}
+
+    # The gold medal is withdrawn: India's medals of 2000 change from two to one.
+    assert refresh([18, 20], (1, 1, 2000, "Hockey", "NA")) == {(18, 0, 0, 0), (20, 1, 1, 1)}
+    # A bronze medal of another edition is new: silver and bronze, no gold.
+    assert refresh([18, 20], (2, 3, 2004, "Ice Hockey", "Bronze")) == {(18, 1, 1, 0), (20, 2, 2, 1)}
+    assert refresh([2, 10, 14, 18]) == {(2, 2, 1, 0), (10, 1, 1, 1), (14, 1, 1, 1), (18, 1, 1, 0)}
+    assert [r.asDict() for r in spark.read.json(landing.question_folder(f"{state}/answers", 18)).collect()] == [
+        {"noc": "IND", "gold_count": 0, "silver_count": 1, "bronze_count": 1}]
+    with pytest.raises(ValueError):
+        refresh([3])
+
+
+def test_refreshed_answers_equal_those_over_merged_entries(spark, sf001, tmp_path):
+    parsed = delivery.typed_entries(delivery.classify_lines(read_entry_lines(spark, sf001)))
+    landed = read_athlete_entries(spark, sf001)
+    sizes = []
+    for name, merged in (("old", landing.latest_base_rows(landing.typed_landed_entries(landed))),
+                         ("new", landing.upsert_entries(landed, parsed))):
+        landing.write_entries_table(merged.select(*landing.TYPED_COLUMNS), str(tmp_path / name / "entries"))
+        rows = landing.as_landed(spark.read.parquet(str(tmp_path / name / "entries")))
+        report = landing.question_report(spark, rows, None, str(tmp_path / name), landing.ENTRY_QUESTIONS)
+        sizes.append({r.question: r.row_count for r in report.collect()})
+    found = jobs.streaming_answer_refresh(spark, sf001, questions=landing.ENTRY_QUESTIONS).collect()
+    assert {r.question: r.row_count for r in found} == sizes[1]
+    assert {r.question: r.row_count - r.added + r.removed for r in found} == sizes[0]
+
+
 def test_linked_tables_hold_each_fact_once(spark, sf001):
     df = entries(spark, {"name": "Ann", "height": "180", "medal": "Gold"}, {"name": "Bea", "event": "F", "age": "NA"}, {"name": "Ann", "event": "F", "noc": "BBB", "city": "D"},
                  {"athlete_id": 2, "city": "D", "sport": None}, {"athlete_id": 3, "event": None})
