@@ -19,7 +19,6 @@ from podium.llm import (
     suffix_ranks,
     token_links,
     token_table,
-    weighted_minhash,
     word_bpe,
 )
 from podium.session import new_job_dir
@@ -97,30 +96,6 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return best_fit.pack(read_table(spark, folder, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of its text with the second half taken from the next document.
-
-    near_edited and near_next estimate how alike the document is to that edited
-    text and to the next document.
-    """
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = docs.withColumn("signature", weighted_minhash.signature(F.col("text")))
-    n_chars = F.length("text")
-    half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half))
-    rows = (weighted_minhash.with_next(signed, "doc_id", ["text", "signature"])
-            .select("doc_id", n_chars.cast("long").alias("n_chars"), "signature", "next.signature", edited.alias("edited"))
-            .toDF("doc_id", "n_chars", "own", "following", "edited")
-            .withColumn("changed", weighted_minhash.signature(F.col("edited"))))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        weighted_minhash.signature_text(F.col("own")).alias("fingerprint"),
-        weighted_minhash.signature_text(F.col("changed")).alias("edited_fingerprint"),
-        weighted_minhash.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        weighted_minhash.likeness(F.col("own"), F.col("following")).alias("near_next"))
-
-
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth vector."""
     return block_search.nearest(read_table(spark, folder, "embeddings"), every=50, k=5)

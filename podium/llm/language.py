@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CELLS = 4096
+# Languages whose ids are thinned out before they are ranked; their number bounds a broadcast table.
+_MOST_FREQUENT = 10_000
 _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
 
@@ -69,8 +71,14 @@ def fit_languages(docs: DataFrame, max_documents: int = 1000, max_chars: int = 2
     first `max_chars` characters of each. A language needs 5 documents.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = known.select("lang", "doc_id").withColumn("rank", rank).where(F.col("rank") <= max_documents).select("lang", "doc_id").distinct()
+    # Of a frequent language only ids with a small hash are ranked: about twice as many as are wanted.
+    enough = 2 * max_documents + 100
+    frequent = (known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n")).where(F.col("n") > enough)
+                .orderBy(F.desc("n"), "lang").limit(_MOST_FREQUENT))
+    few = known.select("lang", "doc_id").join(F.broadcast(frequent), "lang", "left").where(
+        F.col("n").isNull() | ((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("n") < enough)).select("lang", "doc_id").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = few.withColumn("rank", rank).where(F.col("rank") <= max_documents).select("lang", "doc_id")
     rows = (known.select("lang", "doc_id", F.substring("text", 1, max_chars).alias("text"))
             .join(F.broadcast(ids), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text")))
 
@@ -111,7 +119,7 @@ def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column
     `declared` and `address` hold language codes; nulls and codes that the model
     does not know say nothing. `host` and `domain` group rows for the prior;
     nulls share a group. A text without letters, null included, has no
-    language and confidence 0.
+    language and confidence 0. Columns of `rows` may have any names but these two.
     """
     languages = model.languages
     if not languages:
@@ -124,8 +132,8 @@ def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column
     n = range(len(languages))
     code = lambda c: F.when(F.col(c).isin(languages), F.col(c)).otherwise("")
     given = {"_declared": declared, "_address": address, "_host": host, "_domain": domain}
-    rows_in = rows.withColumns({k: F.coalesce(c if c is not None else F.lit(""), F.lit("")) for k, c in given.items()}
-                               | {"_text": evidence(F.coalesce(F.col(text), F.lit("")))})
+    rows_in = rows.select(F.struct("*").alias("_row"), evidence(F.coalesce(F.col(text), F.lit(""))).alias("_text"),
+                          *(F.coalesce(c if c is not None else F.lit(""), F.lit("")).alias(k) for k, c in given.items()))
     rows_in = rows_in.withColumns({"_declared": code("_declared"), "_address": code("_address")})
     seen = (rows_in.where("_text IS NOT NULL")
             .groupBy("_domain", "_host", "_declared", "_address",
@@ -156,6 +164,6 @@ def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column
     best = F.array_max("_score")
     odds = reduce(Column.__add__, (F.exp(F.get("_score", F.lit(i)) - best) for i in n))
     names = F.array(*map(F.lit, languages))
-    return scored.select(*(F.col(f"`{c}`") for c in rows.columns),
+    return scored.select("_row.*",
                          F.get(names, (F.array_position("_score", best) - 1).cast("int")).alias("language"),
                          F.coalesce(1 / odds, F.lit(0.0)).alias("confidence"))

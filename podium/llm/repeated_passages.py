@@ -207,11 +207,11 @@ def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
 
 
 def remove_repeats(docs: DataFrame, length: int = 13, seed: int = 5, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", report: str = "repeats") -> DataFrame:
     """Remove passages of `length` words or more that a document with a smaller id holds too.
 
-    Returns the rows of `docs` with the text shortened, and a column `repeats`
-    with n_words (before) and n_removed. Words are what ASCII white space
+    Returns the rows of `docs` with the text shortened, and a column named by `report`
+    with n_words (before) and n_removed. Other columns may have any names. Words are what ASCII white space
     parts. A text that loses words is joined by single spaces again; any other
     stays as it is, null included. Rows with the same id do not shorten each
     other. A null id counts as the largest.
@@ -219,7 +219,8 @@ def remove_repeats(docs: DataFrame, length: int = 13, seed: int = 5, id_column:
     ranges = (repeated_ranges(docs, length, seed, id_column, text_column)
               .groupBy("doc", "text_key").agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
               .withColumnsRenamed({"doc": "_doc", "text_key": "_text_key"}))
-    keyed = docs.withColumns({"_doc": _doc_key(id_column), "_text_key": _text_key(text_column)})
-    cut = keyed.join(ranges, ["_doc", "_text_key"], "left").withColumn("_cut", _without(text_column, "_starts", "_ends"))
-    return cut.select(*(F.col("_cut.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns),
-                      F.struct("_cut.n_words", "_cut.n_removed").alias("repeats"))
+    keyed = docs.select(F.struct("*").alias("_row"), _doc_key(id_column).alias("_doc"), _text_key(text_column).alias("_text_key"))
+    cut = keyed.join(ranges, ["_doc", "_text_key"], "left").withColumn(
+        "_cut", _without(F.col("_row")[text_column], "_starts", "_ends"))
+    return cut.select(*(F.col("_cut.text").alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns),
+                      F.struct("_cut.n_words", "_cut.n_removed").alias(report))

@@ -258,7 +258,11 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_colu
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """The rows of `docs` with only one of each group: that with the smallest id, null ids last."""
+    """The rows of `docs` with only one of each group: that with the smallest id, null ids last.
+
+    Texts count as in `simhash_groups`. Columns may have any names and stay as
+    they are. An empty table gives an empty answer.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, shingle, id_column, text_column).checkpoint()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
@@ -267,8 +271,8 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_co
             .select(F.coalesce("first.doc_id", F.lit(0)).alias("_id"), F.col("first.text_key").alias("_text_key"),
                     F.col("first.doc_id").isNull().alias("_no_id")))
     keys = ["_id", "_text_key", "_no_id"]
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_column).cast("long"), F.lit(0)),
-                              "_text_key": F.xxhash64(text_column), "_no_id": F.col(id_column).isNull()})
+    keyed = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("_id"),
+                        F.xxhash64(text_column).alias("_text_key"), F.col(id_column).isNull().alias("_no_id"))
     # Rows that repeat an id and a text are one document.
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
-    return keyed.join(kept, keys, "left_semi").withColumn("_number", number).where("_number = 1").drop(*keys, "_number")
+    return keyed.join(kept, keys, "left_semi").withColumn("_number", number).where("_number = 1").select("_row.*")

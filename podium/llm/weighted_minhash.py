@@ -126,3 +126,21 @@ def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
     following = F.lead(F.struct(*columns)).over(
         Window.partitionBy("_at.range").orderBy("_at.after", "_key", *columns))
     return placed.withColumn("next", following).where("_at.after = 0").drop("_key", "_range", "_at")
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Fingerprint `text` and `edited`, two versions of each document, and tell how alike they are.
+
+    near_edited compares a document's versions, near_next its text with that of
+    the document with the next doc_id. A null text counts as empty. Only
+    signatures move between tasks, not texts.
+    """
+    sign = lambda c: signature(F.coalesce(c, F.lit("")))
+    signed = rows.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+                         sign("text").alias("own"), sign("edited").alias("changed"))
+    own, changed = F.col("own"), F.col("changed")
+    return with_next(signed, "doc_id", ["own"]).select(
+        "doc_id", "n_chars", "edited_sha256", signature_text(own).alias("fingerprint"),
+        signature_text(changed).alias("edited_fingerprint"), likeness(own, changed).alias("near_edited"),
+        likeness(own, F.col("next.own")).alias("near_next"))

@@ -1,5 +1,6 @@
 """Near-copies, repeated passages and fingerprints against brute force."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from podium.llm import repeated_passages, simhash_groups, weighted_minhash
 
 SCHEMA = "doc_id long, text string, bits string, _doc int"
@@ -131,6 +133,30 @@ def test_next_row_wraps_and_nulls_come_last(spark):
     assert found == dict(zip(order, order[1:] + order[:1]))
 
 
+def test_versions_are_compared_with_each_other_and_with_the_next_document(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, text, text, 1), (2, text, None, 2), (3, None, "", 3), (5, "é b", text, 4)]
+    found = weighted_minhash.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, own int"))
+    assert sorted((r.doc_id, r.n_chars, r.near_edited, r.near_next) for r in found.collect()) == [
+        (1, len(text), 1.0, 1.0), (2, len(text), 0.0, 0.0), (3, 0, 1.0, 0.0), (5, 3, 0.0, 0.0)]
+    assert {r.edited_sha256 == hashlib.sha256((e or "").encode()).hexdigest() and (r.fingerprint == r.edited_fingerprint) == (r.near_edited == 1)
+            for r in found.collect() for i, _, e, _ in rows if i == r.doc_id} == {True}
+
+
+def test_extra_columns_stay_whatever_their_names(spark):
+    names = ["_row", "row", "_doc", "_id", "_number", "_text_key", "_no_id", "_cut", "_starts", "repeats", "_host", "_prior",
+             "_text", "_score", "language", "_language", "confidence", "n"]
+    words = "the of and that with this from have been which their would".split()
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en", "s", 0) + tuple(f"{n}{i}" for n in names) for i in range(20)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string, source string, n_chars long", *(f"`{n}` string" for n in names)]))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = {r[0]: tuple(r)[5:] for r in kept.collect()}
+        assert found and all(found[i] == rows[i][5:] for i in found)
+
+
 def test_empty_table(spark):
     none = _docs(spark).limit(0)
     assert simhash_groups.simhash_groups(none).count() == 0
