@@ -28,11 +28,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs.withColumnsRenamed({"language": "_language", "confidence": "_confidence"}),
-                              model, "text", declared=F.col("lang"), host=F.col("source"))
-    known = found.where("confidence >= 0.5").where(language.is_usual(model, "text", "language"))
-    return known.drop("language", "confidence").withColumnsRenamed(
-        {"_language": "language", "_confidence": "confidence"})
+    # Packed into one column, the documents may have columns of any names.
+    found = language.identify(docs.select(F.struct("*").alias("row")), model, "row.text",
+                              declared=F.col("row.lang"), host=F.col("row.source"))
+    return found.where("confidence >= 0.5").where(language.is_usual(model, "row.text", "language")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +41,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document holds too."""
-    kept = repeated_passages.remove_repeats(docs).drop("repeats")
+    report = "_".join(["repeats", *docs.columns])  # longer than any column's name
+    kept = repeated_passages.remove_repeats(docs, report=report).drop(report)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
