@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 _CELLS = 4096
 # Languages whose ids are thinned out before they are ranked; their number bounds a broadcast table.
 _MOST_FREQUENT = 10_000
+# Hosts whose priors are broadcast, some 10 MB.
+_FEW_HOSTS = 50_000
 _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
 
@@ -50,18 +52,10 @@ class LanguageModel:
     log_share: np.ndarray
     usual: np.ndarray
 
-    def evidence(self, texts: list[str], weight: int) -> list[list[float] | None]:
-        """Log likelihood per language, as of `weight` triples at most, since they are not independent."""
-        return [(self.log_share[:, cells].mean(1, dtype=np.float64) * min(len(cells), weight)).tolist()
-                if len(cells) else None for cells in _triples(texts)]
-
-    def is_usual(self, text: str, language: str) -> bool:
-        """Whether the text's triples are about as likely as those of other texts in its language."""
-        cells, k = next(_triples([text])), self.languages.index(language)
-        mean, between, within = self.usual[k]
-        # Triples overlap, so three of them count as one.
-        return len(cells) > 0 and bool(self.log_share[k, cells].mean(dtype=np.float64)
-                                       > mean - 4 * np.sqrt(between + 3 * within / len(cells) + 0.0025))
+    def mean_log_shares(self, text: str) -> list[float] | None:
+        """The mean log share of the text's triples in each language, and their number; none without letters."""
+        cells = next(_triples([text]))
+        return [*self.log_share[:, cells].mean(1, dtype=np.float64).tolist(), float(len(cells))] if len(cells) else None
 
 
 def fit_languages(docs: DataFrame, max_documents: int = 1000, max_chars: int = 20_000) -> LanguageModel:
@@ -101,40 +95,38 @@ def fit_languages(docs: DataFrame, max_documents: int = 1000, max_chars: int = 2
                          np.array([r.usual for r in found]).reshape(-1, 3))
 
 
-def is_usual(model: LanguageModel, text: str, language: str) -> Column:
-    """Whether a text is as likely as others in its language; false without a text or a language."""
-
-    @F.arrow_udf(T.BooleanType())
-    def run(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        return pa.array([bool(t and k) and model.is_usual(t, k) for t, k in ((t.as_py(), k.as_py()) for t, k in zip(texts, languages))], pa.bool_())
-
-    return run(text, language)
-
-
 def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column | None = None,
              address: Column | None = None, host: Column | None = None, domain: Column | None = None,
              weight: int = 60, smoothing: float = 10.0) -> DataFrame:
-    """`rows` with columns language and confidence (0 to 1).
+    """`rows` with columns language, confidence (0 to 1) and usual.
 
+    The text counts as `weight` triples at most, since triples are not independent.
+    usual tells whether its triples are about as likely as those of other texts
+    in the language; if not, it may be in one that the model does not know.
     `declared` and `address` hold language codes; nulls and codes that the model
     does not know say nothing. `host` and `domain` group rows for the prior;
     nulls share a group. A text without letters, null included, has no
-    language and confidence 0. Columns of `rows` may have any names but these two.
+    language, confidence 0 and is not usual. Columns of `rows` may have any names but these three.
     """
     languages = model.languages
     if not languages:
-        return rows.withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
+        return rows.withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(0.0), "usual": F.lit(False)})
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
-    def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array((e for t in texts for e in model.evidence([t.as_py()], weight)), pa.list_(pa.float64()))
+    def shares(texts: pa.Array) -> pa.Array:
+        return pa.array((model.mean_log_shares(t.as_py()) for t in texts), pa.list_(pa.float64()))
 
+    # Not free to be repeated, so that filters on its result don't run it twice.
+    shares = shares.asNondeterministic()
     n = range(len(languages))
+    triples = F.get("_shares", F.lit(len(languages)))
     code = lambda c: F.when(F.col(c).isin(languages), F.col(c)).otherwise("")
     given = {"_declared": declared, "_address": address, "_host": host, "_domain": domain}
-    rows_in = rows.select(F.struct("*").alias("_row"), evidence(F.coalesce(F.col(text), F.lit(""))).alias("_text"),
+    rows_in = rows.select(F.struct("*").alias("_row"), shares(F.coalesce(F.col(text), F.lit(""))).alias("_shares"),
                           *(F.coalesce(c if c is not None else F.lit(""), F.lit("")).alias(k) for k, c in given.items()))
-    rows_in = rows_in.withColumns({"_declared": code("_declared"), "_address": code("_address")})
+    rows_in = rows_in.withColumns({
+        "_declared": code("_declared"), "_address": code("_address"),
+        "_text": F.when(F.col("_shares").isNotNull(), F.array(*(F.get("_shares", F.lit(i)) * F.least(triples, F.lit(weight)) for i in n)))})
     seen = (rows_in.where("_text IS NOT NULL")
             .groupBy("_domain", "_host", "_declared", "_address",
                      F.expr("array_position(_text, array_max(_text)) - 1").cast("int").alias("_best")).count().checkpoint())
@@ -157,13 +149,19 @@ def identify(rows: DataFrame, model: LanguageModel, text: str, declared: Column
     domains = seen.groupBy("_domain").agg(tally("_counts")).select("_domain", smooth(F.col("_counts"), share).alias("_above"))
     hosts = (seen.groupBy("_domain", "_host").agg(tally("_counts")).join(domains, "_domain")
              .select("_domain", "_host", smooth(F.col("_counts"), F.col("_above")).alias("_prior")))
+    # A table of few hosts goes to every task, so that texts stay where they are; a larger one is joined by shuffling.
+    if seen.select("_domain", "_host").distinct().count() <= _FEW_HOSTS:
+        hosts = F.broadcast(hosts)
     scored = (rows_in.join(hosts, ["_domain", "_host"], "left").withColumns({"_d": said("_declared"), "_a": said("_address")})
               .withColumn("_score", F.when(F.col("_text").isNotNull(), F.array(*(
                   F.get("_text", F.lit(i)) + F.get("_d", F.lit(i)) + F.get("_a", F.lit(i)) + F.log(F.get("_prior", F.lit(i)))
                   for i in n)))))
     best = F.array_max("_score")
     odds = reduce(Column.__add__, (F.exp(F.get("_score", F.lit(i)) - best) for i in n))
+    chosen = (F.array_position("_score", best) - 1).cast("int")
     names = F.array(*map(F.lit, languages))
+    # Triples overlap, so three of them count as one.
+    least = F.array(*(mean - 4 * F.sqrt(between + 0.0025 + 3 * within / triples) for mean, between, within in model.usual.tolist()))
     return scored.select("_row.*",
-                         F.get(names, (F.array_position("_score", best) - 1).cast("int")).alias("language"),
-                         F.coalesce(1 / odds, F.lit(0.0)).alias("confidence"))
+                         F.get(names, chosen).alias("language"), F.coalesce(1 / odds, F.lit(0.0)).alias("confidence"),
+                         F.coalesce(F.get("_shares", chosen) > F.get(least, chosen), F.lit(False)).alias("usual"))

@@ -49,7 +49,9 @@ def test_rare_languages_are_learned(spark):
                                   max_documents=40).languages == ["en", "fi"]
 
 
-def test_language_follows_text_and_doubtful_text_follows_its_host(spark):
+@pytest.mark.parametrize("few", [50_000, 0])
+def test_language_follows_text_and_doubtful_text_follows_its_host(spark, monkeypatch, few):
+    monkeypatch.setattr(language, "_FEW_HOSTS", few)
     rng = random.Random(1)
     words = {"en": "the of and that with this from have".split(), "de": "der die und nicht eine auch werden über".split()}
     docs = spark.createDataFrame([(i, lang, " ".join(rng.choices(words[lang], k=60)))
