@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     # Packed into one column, the documents may have columns of any names.
     found = language.identify(docs.select(F.struct("*").alias("row")), model, "row.text",
                               declared=F.col("row.lang"), host=F.col("row.source"))
-    return found.where("confidence >= 0.5").where(language.is_usual(model, "row.text", "language")).select("row.*")
+    return found.where("confidence >= 0.5 AND usual").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
