@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,18 @@ def test_passages_around_a_common_anchor_meet_by_their_own_hash():
     assert {len(x) % 8 for x in rows([]).column("around").to_pylist()} == {0}
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 1000])
+def test_anchors_of_several_documents_are_found_across_batches(rows_per_batch):
+    rng = random.Random(rows_per_batch)
+    held = sorted((rng.randrange(60), [(rng.randrange(4), rng.randrange(2)) for _ in range(rng.randrange(1, 3))]) for _ in range(120))
+    docs = {a: {d for b, hs in held if a == b for d, _ in hs} for a, _ in held}
+    rows = [{"anchor": a, "holders": np.array(hs, repeated_passages._HOLDER).tobytes()} for a, hs in held]
+    schema = pa.schema([("anchor", pa.int64()), ("holders", pa.binary())])
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + rows_per_batch], schema) for i in range(0, len(rows), rows_per_batch)]
+    found = [(r["anchor"], r["doc"], r["text_key"]) for b in repeated_passages._shared_anchors(iter(batches)) for r in b.to_pylist()]
+    assert set(found) == {(a, *h) for a, hs in held for h in hs if len(docs[a]) > 1}
+
+
 def test_signatures_estimate_weighted_similarity(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(5000)]
