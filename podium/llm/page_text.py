@@ -1,15 +1,17 @@
 """Main text of web pages, by their markup and by what repeats on their host.
 
-A page that marks its article gives the text of that article. For any other
-page, all text that its markup does not mark as menu, advert and the like is a
-candidate, and the host decides: the word streams of its pages are laid end to
-end, a suffix array finds long runs that stand on distinct pages, and only runs
-that are a page's own are kept. A large host is cut into chunks, and runs that
-several chunks hold are found by their hashes.
+Markup names the candidates: the articles that a page marks, or else all text
+that is not marked as menu, advert and the like. The host then decides. The word
+streams of all its pages are laid end to end, and a suffix array finds long runs
+that stand on distinct pages. An article is kept whole, repeats included, but one
+that only repeats other pages, such as a teaser beside the page's own article, goes.
+Of text outside marked articles, only runs that are a page's own are kept. A large
+host is cut into chunks, and runs that several chunks hold are found by their hashes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -38,6 +40,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that end where the next of their kind begins.
 _ENDED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+# Changed texts of this many characters in all are sent to every task.
+_FEW_CHARS = 20_000_000
 _NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 # Whole class names and ids that mark what surrounds an article, such as sidebar, site-footer or share-buttons. Names
 # that tell a state or a layout, such as has-comments or with-sidebar, say nothing about the element's own text.
@@ -82,14 +86,15 @@ def _region(tag: str, aside: bool, header: bool, above: str) -> str:
     return "form" if tag == "form" or above == "form" else "loose"
 
 
-def page_text(page: str) -> tuple[str, bool]:
-    """A page's candidate text, and whether its markup leaves open what belongs to the article.
+def page_text(page: str) -> tuple[str, list[int]]:
+    """A page's candidate text, and the number of words in each article that its markup names.
 
+    There are no such numbers if the markup leaves open what belongs to the article.
     Character references are decoded; white space becomes one space within and
     between blocks.
     """
     texts: dict[str, list[str]] = {"article": [], "main": [], "loose": [], "form": [], "aside": []}
-    open_elements, region, at = [], "loose", 0
+    open_elements, region, at, starts = [], "loose", 0, []
     for found in _TOKEN.finditer(page):
         if found.start() > at:
             texts[region].append(html.unescape(page[at:found.start()]))
@@ -108,6 +113,8 @@ def page_text(page: str) -> tuple[str, bool]:
             if tag in _CONTAINERS or tag not in _VOID and (aside or any(name == tag for name, _ in open_elements)):
                 open_elements.append((tag, region))
                 region = _region(tag, aside, header, region)
+                if region == "article" != open_elements[-1][1]:
+                    starts.append(len(texts["article"]))
                 if block:
                     texts[region].append(" ")
         elif any(name == tag for name, _ in open_elements):
@@ -117,15 +124,20 @@ def page_text(page: str) -> tuple[str, bool]:
                     break
     if at < len(page):
         texts[region].append(html.unescape(page[at:]))
-    for kind in ("article", "main", "loose"):
-        if text := " ".join("".join(texts[kind]).split()):
-            return text, kind == "loose"
-    return "", False
+    articles = [words for i, j in zip(starts, [*starts[1:], None]) if (words := "".join(texts["article"][i:j]).split())]
+    if not articles and (words := "".join(texts["main"]).split()):
+        articles = [words]
+    if articles:
+        return " ".join(w for words in articles for w in words), list(map(len, articles))
+    return " ".join("".join(texts["loose"]).split()), []
 
 
-def own_runs(texts: list[str], length: int, elsewhere: np.ndarray) -> list[str]:
-    """Each text without runs of `length` words or more that stand in another, different text too.
+def own_texts(texts: list[str], articles: list[list[int]], length: int, elsewhere: np.ndarray) -> list[str]:
+    """Each text without what stands in another, different text too, in runs of `length` words or more.
 
+    `articles` has the sizes of each text's marked articles. A text without any loses
+    those runs. Of marked articles, only those go that consist of such runs from end
+    to end. None goes if that holds for the longest one: the page is then a copy.
     `elsewhere` has the hashes of runs that other texts than these hold.
 
     Sorts the suffixes of all texts by their first `length` words: ranks of
@@ -162,53 +174,89 @@ def own_runs(texts: list[str], length: int, elsewhere: np.ndarray) -> list[str]:
     np.add.at(cover, shared, 1)
     np.add.at(cover, shared + length, -1)
     covered = np.cumsum(cover) > 0
-    kept = {t: " ".join(w for w, c in zip(ws, covered[s:s + len(ws)]) if not c)
-            for t, ws, s in zip(distinct, words, start)}
-    return [kept[t] for t in texts]
+    place = {t: i for i, t in enumerate(distinct)}
 
+    def kept(text: str, sizes: list[int]) -> str:
+        i = place[text]
+        repeated = covered[start[i]:start[i] + len(words[i])]
+        if len(sizes):
+            whole = np.minimum.reduceat(repeated, np.cumsum(sizes) - sizes)
+            if whole[np.argmax(sizes)] or not whole.any():
+                return text
+            repeated = np.repeat(whole, sizes)
+        return " ".join(w for w, c in zip(words[i], repeated) if not c) if repeated.any() else text
 
-def extract_pages(pages: DataFrame, length: int = 12, chunk_chars: int = 20_000_000, columns: tuple[str, ...] = ("page_id", "url"),
+    return list(map(kept, texts, articles))
+
+
+def extract_pages(pages: DataFrame, length: int = 12, chunk_chars: int = 4_000_000, columns: tuple[str, ...] = ("page_id", "url"),
                   url_column: str = "url", html_column: str = "html") -> DataFrame:
     """The main text of every page: `columns` of the page, and text.
 
-    A null or empty page gives an empty text. Pages without a marked article
-    lose runs of `length` words or more that other pages of their host hold
-    too; pages with equal text count as one page there. The texts of a host are
+    A null or empty page gives an empty text. All pages of a host are compared in runs
+    of `length` words; pages with equal text count as one page there. Pages without a
+    marked article lose the runs that other pages hold too, and other pages lose
+    articles that consist of such runs, but for their longest. The pages of a host are
     dealt to chunks of about `chunk_chars` characters, so that a large host
     spreads over many tasks; the result does not depend on the chunks. A page
     without an address meets others without one.
+
+    Pages are parsed once to compare them and again for the result, as that takes less
+    than to keep all texts in between.
     """
     ensure_checkpoint_dir(pages.sparkSession)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            text, loose = zip(*map(page_text, batch.column("_html").to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(text, pa.string()), pa.array(loose, pa.bool_())],
-                                             names=[*batch.schema.names[1:], "text", "_loose"])
+    def parsed(rows: DataFrame, once: bool = False) -> DataFrame:
+        """`rows` with text and _articles in place of _html; `once`: equal texts of a host count once in a task."""
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in slices(batches):
+                text, articles = zip(*map(page_text, batch.column("_html").to_pylist()))
+                found = pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(text, pa.string()), pa.array(articles, pa.list_(pa.int32()))],
+                                                   names=[*batch.schema.names[1:], "text", "_articles"])
+                if once:
+                    keys = [hashlib.md5(repr(k).encode("utf-8", "replace")).digest() for k in zip(batch.column("_host").to_pylist(), text, articles)]
+                    new = [k not in seen and not seen.add(k) for k in keys]
+                    found = found.filter(pa.array(new))
+                yield found
+
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:])
+        return (rows.mapInArrow(parse, f"{schema}, text string, _articles array<int>")
+                .withColumn("_key", F.md5(F.concat_ws(" ", F.col("_articles").cast("array<string>"), "text"))))
 
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), "^[A-Za-z]+://([^/:?#]+)", 1)).alias("_host")
-    rows = pages.select(F.coalesce(html_column, F.lit("")).alias("_html"), *columns, host)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:])
-    parsed = rows.mapInArrow(parse, f"{schema}, text string, _loose boolean").checkpoint()
-    loose = parsed.where("_loose").withColumn("_key", F.md5("text"))
-    texts = loose.groupBy("_host", "_key").agg(F.first("text").alias("text"))
-    chunks = texts.groupBy("_host").agg(F.ceil(F.sum(F.length("text")) / chunk_chars).cast("int").alias("_chunks"))
-    dealt = (texts.join(chunks, "_host").withColumn("_chunk", F.pmod(F.xxhash64("_key"), F.col("_chunks")).cast("int"))
-             .checkpoint())
+    source = F.coalesce(html_column, F.lit("")).alias("_html")
+    rows = pages.select(source, host)
+    # Few hosts are large: at most one for every `chunk_chars` characters.
+    large = (rows.groupBy("_host").agg(F.ceil(F.sum(F.length("_html")) / chunk_chars).cast("int").alias("_chunks"))
+             .where("_chunks > 1").checkpoint())
+
+    def dealt(hosts: DataFrame, how: str) -> DataFrame:
+        found = rows.join(F.broadcast(hosts), "_host", how).select("_html", "_host", F.coalesce("_chunks", F.lit(1)).alias("_chunks"))
+        return (parsed(found, once=True).where("text != ''")
+                .withColumn("_chunk", F.pmod(F.xxhash64("text"), F.col("_chunks")).cast("int")).drop("_chunks"))
 
     def runs(group: pd.DataFrame) -> pd.DataFrame:
         found = np.unique(np.concatenate([run_hashes(t, length) for t in group["text"]]))
         return pd.DataFrame({"_host": group["_host"].iloc[0], "_chunk": group["_chunk"].iloc[0], "_run": found.view(np.int64)})
 
-    def clean(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    def cut(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("_key")
         elsewhere = shared["_run"].to_numpy(np.int64).view(np.uint64)
-        return group[["_host", "_key"]].assign(text=own_runs(group["text"].tolist(), length, elsewhere))
+        own = own_texts(group["text"].tolist(), group["_articles"].tolist(), length, elsewhere)
+        return group[["_host", "_key"]].assign(_own=own)[group["text"] != own]
 
+    # Chunks only need each other's runs where some page has text to lose: none or several marked articles.
+    asking = dealt(large, "inner").where("size(_articles) != 1").select("_host").distinct()
     # Each chunk names a run once, so one that all pages hold makes no more rows than there are chunks.
-    shared = (dealt.where("_chunks > 1").groupBy("_host", "_chunk").applyInPandas(runs, "_host string, _chunk int, _run long")
+    shared = (dealt(large.join(asking, "_host", "left_semi").checkpoint(), "inner").groupBy("_host", "_chunk")
+              .applyInPandas(runs, "_host string, _chunk int, _run long")
               .groupBy("_host", "_run").agg(F.collect_list("_chunk").alias("_in")).where(F.size("_in") > 1)
               .select("_host", F.explode("_in").alias("_chunk"), "_run"))
-    cleaned = (dealt.groupBy("_host", "_chunk").cogroup(shared.groupBy("_host", "_chunk"))
-               .applyInPandas(clean, "_host string, _key string, text string"))
-    return (parsed.where("NOT _loose").select(*columns, "text")
-            .unionByName(loose.drop("text").join(cleaned, ["_host", "_key"]).select(*columns, "text")))
+    changed = (dealt(large, "left").groupBy("_host", "_chunk").cogroup(shared.groupBy("_host", "_chunk"))
+               .applyInPandas(cut, "_host string, _key string, _own string").checkpoint())
+    # If few texts changed, these go to every task, and all others stay where they are.
+    if (changed.agg(F.sum(F.length("_own") + 100)).first()[0] or 0) <= _FEW_CHARS:
+        changed = F.broadcast(changed)
+    return (parsed(pages.select(source, *columns, host)).join(changed, ["_host", "_key"], "left")
+            .select(*columns, F.coalesce("_own", "text").alias("text")))

@@ -43,6 +43,25 @@ def test_repeats_of_a_host_go_whatever_its_size(spark):
         assert sorted((r.page_id, r.text) for r in found) == sorted([*enumerate(own), *[(0, own[0])] * 5])
 
 
+@pytest.mark.parametrize("size", [300, 20_000_000])
+def test_an_article_that_only_repeats_other_pages_goes(spark, size):
+    rng = random.Random(8)
+    draw = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    quote = draw(15)
+    own = [f"{draw(30)} {quote} {draw(30)}" for _ in range(6)]
+    teaser = lambda i: " ".join(own[i].split()[:14])
+    page = lambda *articles: "".join(f"<article><p>{a}</p></article>" for a in articles)
+    rows = [(i, "http://a.x/", page(text, teaser((i + 1) % 6))) for i, text in enumerate(own)]
+    # A page of teasers alone keeps them, as does a page whose longest article is a copy.
+    front, copy = [teaser(i) for i in range(3)], [own[0], teaser(1)]
+    rows += [(6, "http://a.x/", page(*front)), (7, "http://a.x/", page(*copy, "more")), (8, "http://b.x/", page(own[0], teaser(1)))]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), chunk_chars=size).collect()
+    assert {r.page_id: r.text for r in found} == {
+        6: " ".join(front), 7: " ".join([*copy, "more"]), 8: " ".join(copy),
+        # The first article also stands on page 7, so page 0 counts as a copy.
+        0: " ".join(copy), **{i: own[i] for i in range(1, 6)}}
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, "en" if i % 50 else "fi", "some text of this language") for i in range(500)]
     assert language.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"),
