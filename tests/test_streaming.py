@@ -219,3 +219,18 @@ def test_replayed_merge_batch_leaves_the_table_as_merged(spark, sf001, tmp_path)
     parsed = delivery.typed_entries(delivery.classify_lines(lines))
     expected = landing.upsert_entries(entries, parsed)
     assert rows_of(landing.read_entries_table(spark, table)) == rows_of(expected)
+
+
+def test_dedupe_stream_keeps_no_state_of_entries(spark, tmp_path):
+    # Invented entry rows: the second file repeats an entry of the first, with another null and another split of its text.
+    base = dt.datetime(2018, 3, 1)
+    row = lambda name, sex, file, day: (1, name, sex, "20", "NA", "NA", "T", "ABC", "2000 Summer", "2000", "Summer", "C", "S", "E", None,
+                                        file, base + dt.timedelta(days=day))
+    waves = [[row("AB", "C", "b", 2), row("AB", "C", "a", 1)], [row("AB", "C", "c", 0), row("A", "BC", "c", 0), row("AB", None, "c", 0), row("AB", "", "c", 0)]]
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, ATHLETE_ENTRIES_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing" / str(i)))
+        streams.run_until_caught_up(streams.start_dedupe(
+            streams.entry_stream(spark, f"{tmp_path}/landing/*/*.parquet", 1), f"{tmp_path}/clean", f"{tmp_path}/checkpoint"))
+    got = streams.read_batch_table(spark, f"{tmp_path}/clean", ATHLETE_ENTRIES_SCHEMA).collect()
+    assert sorted((r.name, str(r.sex), r.source_file) for r in got) == [("A", "BC", "c"), ("AB", "", "c"), ("AB", "C", "a"), ("AB", "None", "c")]
+    assert not (tmp_path / "checkpoint" / "state").exists()
