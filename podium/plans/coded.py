@@ -15,6 +15,7 @@ from podium.functions.columns import (COLOUR_COUNT_COLUMNS, SEASON_WORDS, delete
                                       is_medal, small_int)
 from podium.operators.ranking import at_maximum, first_or_last, top_dense_ranks
 from podium.operators.tally import medal_tally
+from podium.session import ensure_checkpoint_dir
 
 
 def entry_count(entries: DataFrame) -> DataFrame:
@@ -133,9 +134,20 @@ def top_medal_athletes(entries: DataFrame, k: int = 5) -> DataFrame:
     return _top_athletes(entries.where(is_medal()), k)
 
 
+# Ids of this many athletes are sent to every task.
+FEW_ATHLETES = 1_000_000
+
+
 def top_athlete_entries(entries: DataFrame, k: int = 5) -> DataFrame:
-    """All entry rows of the question 12 athletes, any name variant, medal or not."""
-    ids = top_medal_athletes(entries, k).select("athlete_id").distinct()
+    """All entry rows of the question 12 athletes, any name variant, medal or not.
+
+    The athletes are found first. Unless ties make them very many, their ids go to
+    every task, so that no entry rows are shuffled.
+    """
+    ensure_checkpoint_dir(entries.sparkSession)
+    ids = top_medal_athletes(entries, k).select("athlete_id").distinct().checkpoint()
+    if ids.count() <= FEW_ATHLETES:
+        ids = F.broadcast(ids)
     return entries.join(ids, "athlete_id", "left_semi")
 
 
