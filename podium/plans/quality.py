@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import (MEDAL_COLOURS, MISSING_TEXT, SMALL_COUNT_PATTERN,
-                                      edition_season, is_edition)
+                                      digest, edition_season, is_edition)
 from podium.sources.tables import ENTRY_COLUMNS, ENTRY_RESULT_COLUMNS, ENTRY_TEXT_COLUMNS
 
 # A valid country code: three upper-case ASCII letters.
@@ -86,7 +86,7 @@ def validate_entries(entries: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Rules on single rows are conditional counts in one aggregate. Unknown codes
     and repeated rows need their own groupings: codes are counted first and
-    then joined with the lookup, repeated rows counted per group of equal
+    then joined with the lookup, repeated rows counted per digest of their
     result columns. The three one-row aggregates are unpivoted and stacked,
     so the plan produces seven rows without joining them.
     """
@@ -106,7 +106,8 @@ def validate_entries(entries: DataFrame, lookup: DataFrame) -> DataFrame:
                .join(known, "noc", "left")
                .agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))),
                                F.lit(0)).alias("unknown_noc")))
-    duplicates = (entries.groupBy(*ENTRY_TEXT_COLUMNS).agg(F.count("*").alias("_rows"))
+    # Digests stand for the rows, so that a task holds 32 bytes of each and not its texts.
+    duplicates = (entries.groupBy(digest(ENTRY_TEXT_COLUMNS)).agg(F.count("*").alias("_rows"))
                   .agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("duplicate_row")))
     parts = [row_rules, unknown, duplicates]
     long = [p.unpivot([], p.columns, "rule", "violations") for p in parts]

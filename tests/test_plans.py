@@ -14,3 +14,8 @@ def test_entries_of_top_athletes_stay_where_they_are(spark, sf001):
         assert "hashpartitioning" not in plan(jobs.top_athlete_entries(spark, sf001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_repeated_rows_are_counted_without_their_texts(spark, sf001):
+    dealt = [line for line in plan(jobs.validate_entries(spark, sf001)).splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("event#" in line for line in dealt)
