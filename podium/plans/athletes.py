@@ -13,15 +13,17 @@ from podium.operators.ranking import top_ranks
 def career_summary(entries: DataFrame) -> DataFrame:
     """One row per athlete: edition span, entries, sports and medals by colour.
 
-    Name variants do not split an athlete: the only key is athlete_id.
+    Name variants do not split an athlete: the only key is athlete_id. An
+    athlete's editions and sports are few, so they are gathered as sets; distinct
+    counts would copy every row.
     """
     return (entries.where(is_edition())
             .groupBy("athlete_id")
             .agg(F.min(edition_year()).alias("first_year"),
                  F.max(edition_year()).alias("last_year"),
-                 F.count_distinct("games").alias("editions"),
+                 F.size(F.collect_set("games")).cast("long").alias("editions"),
                  F.count("*").alias("entries"),
-                 F.count_distinct("sport").alias("sports"),
+                 F.size(F.collect_set("sport")).cast("long").alias("sports"),
                  *colour_counts())
             .withColumn("medal_count", total_medals()))
 

@@ -19,3 +19,7 @@ def test_entries_of_top_athletes_stay_where_they_are(spark, sf001):
 def test_repeated_rows_are_counted_without_their_texts(spark, sf001):
     dealt = [line for line in plan(jobs.validate_entries(spark, sf001)).splitlines() if "hashpartitioning" in line]
     assert dealt and not any("event#" in line for line in dealt)
+
+
+def test_career_summary_copies_no_rows(spark, sf001):
+    assert "Expand" not in plan(jobs.athlete_career_summary(spark, sf001))
