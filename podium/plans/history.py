@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import edition_season, edition_year, is_edition, is_medal
-from podium.plans.landing import (ENTRY_KEY, PARTITION_COLUMNS, TYPED_COLUMNS, keyed, latest_per_key,
-                                  typed_landed_entries, with_partitions)
+from podium.plans.landing import (DEALT_KEY, ENTRY_KEY, PARTITION_COLUMNS, TYPED_COLUMNS, dealt_by_edition, keyed,
+                                  latest_per_key, typed_landed_entries, with_partitions)
 
 # What makes two versions of an entry differ, in the order that breaks ties.
 RESULT_COLUMNS = ("name", "sex", "age", "height", "weight", "team", "noc", "year", "season", "city", "sport", "medal")
@@ -54,8 +54,8 @@ def medal_corrections(known: DataFrame, delivered: DataFrame) -> tuple[DataFrame
     """
     columns = [*ENTRY_KEY, "line_id", "medal", "noc", "loaded_at", "is_known"]
     before = known.withColumns({"noc": F.lit(None).cast("string"), "loaded_at": F.lit(None).cast("timestamp"), "is_known": F.lit(True)})
-    rows = before.select(columns).unionByName(keyed(delivered).withColumn("is_known", F.lit(False)).select(columns))
-    entry = Window.partitionBy(*ENTRY_KEY)
+    rows = dealt_by_edition(before.select(columns).unionByName(keyed(delivered).withColumn("is_known", F.lit(False)).select(columns)))
+    entry = Window.partitionBy(*DEALT_KEY)
     order = entry.orderBy(F.asc_nulls_first("line_id"), F.desc("is_known"))
     newer = rows.withColumn("_known", F.max(F.when(F.col("is_known"), F.col("line_id"))).over(entry)).where(
         F.col("is_known") | F.col("_known").isNull() | (F.col("line_id") > F.col("_known")))
@@ -63,7 +63,7 @@ def medal_corrections(known: DataFrame, delivered: DataFrame) -> tuple[DataFrame
     corrections = steps.where(~F.col("_first") & ~F.col("is_known") & ~F.col("medal").eqNullSafe(F.col("old_medal"))).select(
         "line_id", *ENTRY_KEY, "noc", "old_medal", F.col("medal").alias("new_medal"), "loaded_at")
     latest = latest_per_key(newer, [F.desc_nulls_last("line_id"), F.desc("is_known")])
-    return corrections, latest.select(*ENTRY_KEY, "medal", "line_id")
+    return corrections, latest.select(*ENTRY_KEY, "medal", "line_id", *PARTITION_COLUMNS)
 
 
 def normalised_event(text: Column) -> Column:

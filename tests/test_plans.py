@@ -1,6 +1,11 @@
 """What tasks hold and shuffle, by the plans of queries over whole entry rows."""
 
+import pytest
+
 from podium import jobs
+from podium.plans import landing
+from podium.sources import delivery
+from podium.sources.tables import read_athlete_entries, read_entry_lines
 
 
 def plan(answer):
@@ -23,3 +28,20 @@ def test_repeated_rows_are_counted_without_their_texts(spark, sf001):
 
 def test_career_summary_copies_no_rows(spark, sf001):
     assert "Expand" not in plan(jobs.athlete_career_summary(spark, sf001))
+
+
+@pytest.mark.parametrize("merged", [landing.upsert_entries], ids=lambda f: f.__name__)
+def test_landed_and_delivered_rows_are_shuffled_once(spark, sf001, merged):
+    parsed = delivery.typed_entries(delivery.classify_lines(read_entry_lines(spark, sf001)))
+    shuffles = [line for line in plan(merged(read_athlete_entries(spark, sf001), parsed)).splitlines()
+                if "Exchange hashpartitioning(" in line and "hashpartitioning(games#" not in line]  # the latter: rows per edition
+    assert len(shuffles) == 1
+
+
+def test_large_editions_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "EDITION_ROWS", 100)
+    base = landing.latest_base_rows(landing.typed_landed_entries(read_athlete_entries(spark, sf001)))
+    landing.write_entries_table(base.withColumn("origin", landing.F.lit("base")), str(tmp_path))
+    written = landing.read_entries_table(spark, str(tmp_path))
+    assert written.count() == written.select(*landing.ENTRY_KEY).distinct().count() == base.count()
+    assert max(len(list(year.glob("*.parquet"))) for year in tmp_path.glob("season_part=*/year_part=*")) > 1
