@@ -26,22 +26,20 @@ def entry_versions(entries: DataFrame, parsed: DataFrame) -> DataFrame:
     base = keyed(typed_landed_entries(entries)).select(*TYPED_COLUMNS).withColumns(
         {"origin": F.lit("base"), "line_id": F.lit(None).cast("long")})
     delivered = keyed(parsed).select(*TYPED_COLUMNS, F.lit("delivery").alias("origin"), "line_id")
-    # Copies go before the shuffle by key, so that a row landed many times doesn't fill one task.
-    rows = base.distinct().unionByName(delivered)
+    rows = dealt_by_edition(base.unionByName(delivered))
     order = ["loaded_at", "origin", F.asc_nulls_first("line_id"), *map(F.asc_nulls_first, RESULT_COLUMNS)]
-    window = Window.partitionBy(*ENTRY_KEY).orderBy(*order)
+    window = Window.partitionBy(*DEALT_KEY).orderBy(*order)
     result = F.struct(*RESULT_COLUMNS)
     changed = (rows.withColumns({"_before": F.lag(result).over(window), "_place": F.row_number().over(window)})
                .where(~F.col("_before").eqNullSafe(result)))
-    place = Window.partitionBy(*ENTRY_KEY).orderBy("_place")
+    place = Window.partitionBy(*DEALT_KEY).orderBy("_place")
     return changed.withColumns({"version": F.row_number().over(place), "valid_from": F.col("loaded_at"),
-                                "valid_to": F.lead("loaded_at").over(place)}).select(*HISTORY_COLUMNS)
+                                "valid_to": F.lead("loaded_at").over(place)}).select(*HISTORY_COLUMNS, *PARTITION_COLUMNS)
 
 
 def write_entry_history(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
-    """Write the history as a table partitioned by edition, and read it back."""
-    (with_partitions(versions).hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    """Write the history, dealt by edition as it is, as a table partitioned by edition, and read it back."""
+    with_partitions(versions).write.mode("overwrite").option("compression", "zstd").partitionBy(*PARTITION_COLUMNS).parquet(path)
     return spark.read.schema(with_partitions(versions).schema).parquet(path).select(*HISTORY_COLUMNS)
 
 

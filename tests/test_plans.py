@@ -3,7 +3,7 @@
 import pytest
 
 from podium import jobs
-from podium.plans import landing
+from podium.plans import history, landing
 from podium.sources import delivery
 from podium.sources.tables import read_athlete_entries, read_entry_lines
 
@@ -30,7 +30,7 @@ def test_career_summary_copies_no_rows(spark, sf001):
     assert "Expand" not in plan(jobs.athlete_career_summary(spark, sf001))
 
 
-@pytest.mark.parametrize("merged", [landing.upsert_entries], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("merged", [landing.upsert_entries, history.entry_versions], ids=lambda f: f.__name__)
 def test_landed_and_delivered_rows_are_shuffled_once(spark, sf001, merged):
     parsed = delivery.typed_entries(delivery.classify_lines(read_entry_lines(spark, sf001)))
     shuffles = [line for line in plan(merged(read_athlete_entries(spark, sf001), parsed)).splitlines()
