@@ -20,13 +20,23 @@ TABLES = {
 FLAT_COLUMNS = (*ENTRY_KEY, "name", "sex", "height", "weight", "year", "season", "city", "sport", "age", "team", "noc", "region", "medal")
 
 
+def result_rows(entries: DataFrame) -> DataFrame:
+    """The typed rows that the tables are made of; those that a split name had shifted are repaired first."""
+    columns = {c: None for key, attributes in TABLES.values() for c in (*key, *attributes)}
+    return keyed(typed_landed_entries(repair_shifted(entries))).select(*columns)
+
+
 def linked_tables(entries: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
-    """The tables by name, each with one row per key.
+    """The tables by name, each with one row per key, from landed entries."""
+    return split_rows(result_rows(entries), lookup)
+
+
+def split_rows(rows: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    """The tables by name, each with one row per key, from `result_rows`.
 
-    Rows that a split name had shifted are repaired first. An attribute is the
-    value on most rows of its key, ties going to the smallest; null if no row has any.
+    An attribute is the value on most rows of its key, ties going to the smallest;
+    null if no row has any. Every table reads the rows again, so store them first.
     """
-    rows = keyed(typed_landed_entries(repair_shifted(entries)))
     tables = {name: rows.groupBy(*key).agg(*[F.mode(c, True).alias(c) for c in columns]) for name, (key, columns) in TABLES.items()}
     tables["editions"] = tables["editions"].select("games", edition_year().alias("year"), edition_season().alias("season"), "city")
     nations = rows.where(F.col("noc").isNotNull()).select("noc").distinct()

@@ -3,7 +3,7 @@
 import pytest
 
 from podium import jobs
-from podium.plans import history, landing
+from podium.plans import history, landing, schema
 from podium.sources import delivery
 from podium.sources.tables import read_athlete_entries, read_entry_lines
 
@@ -45,3 +45,10 @@ def test_large_editions_are_written_by_several_tasks(spark, sf001, tmp_path, mon
     written = landing.read_entries_table(spark, str(tmp_path))
     assert written.count() == written.select(*landing.ENTRY_KEY).distinct().count() == base.count()
     assert max(len(list(year.glob("*.parquet"))) for year in tmp_path.glob("season_part=*/year_part=*")) > 1
+
+
+def test_linked_tables_repair_landed_rows_once(spark, sf001, monkeypatch):
+    written, write = {}, schema.write_linked_tables
+    monkeypatch.setattr(schema, "write_linked_tables", lambda spark, tables, root: written.update(tables) or write(spark, tables, root))
+    jobs.results_star_schema(spark, sf001)
+    assert written and not any("athlete_entries" in plan(table) for table in written.values())
