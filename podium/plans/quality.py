@@ -23,12 +23,12 @@ def dedupe_entries(entries: DataFrame) -> DataFrame:
     """One row per distinct entry (athlete_id and every result column, null equal to null).
 
     The kept row is the first load: earliest loaded_at, then smallest
-    source_file. A row_number window with a limit of one is cut to one row
-    per group in every task before the shuffle, so a row copied many times
-    moves once per task.
+    source_file. Rows are dealt by their values before anything is sorted: a
+    piece of a stored file grows many times when read, so a task that sorted it
+    would hold far more than its share of the shuffle.
     """
     first = Window.partitionBy(*ENTRY_RESULT_COLUMNS).orderBy("loaded_at", "source_file")
-    return (entries.withColumn("_rank", F.row_number().over(first))
+    return (entries.repartition(*ENTRY_RESULT_COLUMNS).withColumn("_rank", F.row_number().over(first))
             .where(F.col("_rank") == 1).select(*ENTRY_COLUMNS))
 
 

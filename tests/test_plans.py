@@ -3,7 +3,7 @@
 import pytest
 
 from podium import jobs
-from podium.plans import history, landing, schema
+from podium.plans import history, landing, quality, schema
 from podium.sources import delivery
 from podium.sources.tables import read_athlete_entries, read_entry_lines
 
@@ -47,6 +47,12 @@ def test_large_editions_are_written_by_several_tasks(spark, sf001, tmp_path, mon
     assert max(len(list(year.glob("*.parquet"))) for year in tmp_path.glob("season_part=*/year_part=*")) > 1
 
 
+def test_dedupe_sorts_nothing_before_the_shuffle(spark, sf001):
+    steps = plan(quality.dedupe_entries(read_athlete_entries(spark, sf001))).splitlines()
+    shuffle = next(i for i, line in enumerate(steps) if "Exchange hashpartitioning(" in line)
+    assert not any("Sort" in line or "WindowGroupLimit" in line for line in steps[shuffle:])
+
+
 def test_linked_tables_repair_landed_rows_once(spark, sf001, monkeypatch):
     written, write = {}, schema.write_linked_tables
     monkeypatch.setattr(schema, "write_linked_tables", lambda spark, tables, root: written.update(tables) or write(spark, tables, root))
