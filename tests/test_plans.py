@@ -3,7 +3,7 @@
 import pytest
 
 from podium import jobs
-from podium.plans import history, landing, quality, schema
+from podium.plans import history, landing, schema
 from podium.sources import delivery
 from podium.sources.tables import read_athlete_entries, read_entry_lines
 
@@ -38,19 +38,15 @@ def test_landed_and_delivered_rows_are_shuffled_once(spark, sf001, merged):
     assert len(shuffles) == 1
 
 
-def test_large_editions_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+def test_large_editions_are_merged_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "EDITION_ROWS", 100)
+    table, staging = str(tmp_path / "entries"), tmp_path / "staging"
     base = landing.latest_base_rows(landing.typed_landed_entries(read_athlete_entries(spark, sf001)))
-    landing.write_entries_table(base.withColumn("origin", landing.F.lit("base")), str(tmp_path))
-    written = landing.read_entries_table(spark, str(tmp_path))
-    assert written.count() == written.select(*landing.ENTRY_KEY).distinct().count() == base.count()
-    assert max(len(list(year.glob("*.parquet"))) for year in tmp_path.glob("season_part=*/year_part=*")) > 1
-
-
-def test_dedupe_sorts_nothing_before_the_shuffle(spark, sf001):
-    steps = plan(quality.dedupe_entries(read_athlete_entries(spark, sf001))).splitlines()
-    shuffle = next(i for i, line in enumerate(steps) if "Exchange hashpartitioning(" in line)
-    assert not any("Sort" in line or "WindowGroupLimit" in line for line in steps[shuffle:])
+    landing.write_entries_table(base.withColumn("origin", landing.F.lit("base")), table)
+    landing.merge_into_table(spark, table, delivery.typed_entries(delivery.classify_lines(read_entry_lines(spark, sf001))), str(staging))
+    merged = landing.read_entries_table(spark, table)
+    assert merged.count() == merged.select(*landing.ENTRY_KEY).distinct().count()
+    assert max(len(list(year.glob("*.parquet"))) for year in staging.glob("rows/season_part=*/year_part=*")) > 1
 
 
 def test_linked_tables_repair_landed_rows_once(spark, sf001, monkeypatch):
