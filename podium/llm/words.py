@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class WordMemory(dict):
@@ -54,6 +56,39 @@ class FrequentWords(dict):
         self.update(zip(new, self.encode(new)))
 
 
+class RecentWords:
+    """Encodings of many words as two Arrow arrays, which take a fraction of a dict's memory.
+
+    Each lookup takes the distinct words of a run of texts. Beyond `limit` words
+    or `limit_chars` bytes of text, those that stayed away longest go.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], limit: int, limit_chars: int):
+        self.encode, self.limit, self.limit_chars, self.words, self.encoded = encode, limit, limit_chars, None, None
+
+    def lookup(self, words: pa.Array) -> pa.Array:
+        """The encoding of each of `words`, which must differ."""
+        if self.words is None:
+            self.words, self.encoded = words, self.encode(words)
+            return self.encoded
+        places = pc.index_in(words, value_set=self.words)
+        new = places.is_null()
+        missing = self.encode(words.filter(new))
+        new, places = new.to_numpy(zero_copy_only=False), places.fill_null(0).to_numpy().astype(np.int64)
+        stay = np.ones(len(self.words), bool)
+        stay[places[~new]] = False
+        places[new] = len(self.words) + np.arange(len(missing))
+        encoded = pa.concat_arrays([self.encoded, missing]).take(pa.array(places))
+
+        stay = pa.array(np.flatnonzero(stay)[:max(0, self.limit - len(words))])
+        older = self.words.take(stay)
+        sizes = pc.binary_length(older).to_numpy().cumsum(dtype=np.int64)
+        room = int(np.searchsorted(sizes, self.limit_chars, "right"))
+        self.words = pa.concat_arrays([words, older[:room]])
+        self.encoded = pa.concat_arrays([encoded, self.encoded.take(stay[:room])])
+        return encoded
+
+
 def slices(batches: Iterator[pa.RecordBatch], limit_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows of about `limit_bytes`; a longer row stands alone."""
     for batch in batches:

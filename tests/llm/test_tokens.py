@@ -2,13 +2,16 @@
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from podium.llm import token_table, word_bpe
-from podium.llm.words import FrequentWords
+from podium.llm.words import FrequentWords, RecentWords
 from podium.session import new_job_dir
 
 TEXTS = ["", None, "Hello  world,\n\n it's 12 o'clock", "ÀÉ ΣΑΣ ß x　y\x1cz", "a<|endoftext|> b<|startoftext|>",
@@ -72,3 +75,32 @@ def test_frequent_words_are_encoded_once():
         assert memory["often"] == "OFTEN" and memory[f"once{i}"] == f"ONCE{i}"
         assert len(memory) + len(memory.earlier) <= 10
     assert asked.count("often") == 1 and len(asked) == 51
+
+
+def test_recent_words_are_encoded_once_and_bounded():
+    asked = []
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        return pc.utf8_upper(words)
+
+    memory = RecentWords(encode, limit=4, limit_chars=1000)
+    for i in range(20):
+        assert memory.lookup(pa.array([f"once{i}", "often"])).to_pylist() == [f"ONCE{i}", "OFTEN"]
+        assert len(memory.words) == len(memory.encoded) <= 4
+    assert asked.count("often") == 1 and len(asked) == 21
+    assert memory.lookup(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_words_cut_into_parts_keep_the_library_ids():
+    source, draw = _source("byte_bpe_50k.json"), random.Random(5)
+    # Made-up texts of pieces around which a cut could change the ids.
+    pieces = ["the", "End", "é", "'s", "'", "'ll", ".", ",\n", "\n", "\n\n", " ", " ", " ", "  ", "\t", "12", "_", "ß", "日本", "\u00a0",
+              "\u3000", "\x1c", "\x85", "\u2028", "e\u0301", "½", "-", "<|endoftext|>", "<|", "\r\n", "\x0b", "@", "×"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(20_000)]
+    tokenizer, encode = Tokenizer.from_str(source), token_table.encoder(source, 0)
+    for start in range(0, len(texts), 5000):
+        some = texts[start:start + 5000]
+        expected = [e.ids + [0] for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+        for text, found, ids in zip(some, encode(pa.array(some)).to_pylist(), expected):
+            assert found == ids, repr(text)
